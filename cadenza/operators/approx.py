@@ -3,8 +3,10 @@
 * Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary):
   rank error at most n / accuracy, merged map-side, so a huge genre costs one
   small sketch per task.
-* Distinct counts use ``approx_count_distinct`` (HyperLogLog++), whose
-  relative standard deviation is chosen well inside the stated bounds.
+* Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), whose
+  relative error at the chosen size is well inside the stated bounds; small
+  sets are counted almost exactly.  Sketches merge map-side, so a hot genre
+  costs one sketch per task.
 * Heavy hitters use per-partition Misra-Gries summaries: each task counts its
   terms with pandas and keeps only its ``k`` largest counters, less the
   (k+1)-th count.  Summing those summaries underestimates any term by at most
@@ -16,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import clean_term
@@ -48,19 +50,28 @@ def feature_deciles(df: DataFrame, features: list[str] = DECILE_FEATURES,
     return wide.select(F.inline(F.array(*rows)))
 
 
-def distinct_tracks_per_genre(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct(c: Column | str, lg_k: int) -> Column:
+    """Estimated distinct non-NULL values: HLL sketch with 2**lg_k buckets
+    (relative standard error about 1.04 / 2**(lg_k / 2))."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def distinct_tracks_per_genre(raw: DataFrame, lg_k: int = 14) -> DataFrame:
     """Approximate distinct track_id count per raw genre text."""
     return raw.groupBy("track_genre").agg(
-        F.approx_count_distinct("track_id", rsd).alias("approx_tracks"))
+        approx_distinct("track_id", lg_k).alias("approx_tracks"))
 
 
-def catalog_cardinality(raw: DataFrame, rsd: float = 0.005,
+def catalog_cardinality(raw: DataFrame, lg_k: int = 16,
                         columns: list[str] = CARDINALITY_COLUMNS) -> DataFrame:
-    """Approximate distinct non-NULL values of each column, one pass."""
-    wide = raw.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct"))
-            for c in columns]
-    return wide.select(F.inline(F.array(*rows)))
+    """Approximate distinct non-NULL values of each column, in one pass.
+
+    Each row is spread into (column, value) pairs by a generator and one keyed
+    sketch aggregation handles all columns.
+    """
+    pairs = raw.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
+    return pairs.groupBy("column_name").agg(approx_distinct("value", lg_k).alias("approx_distinct"))
 
 
 def _misra_gries(k: int):

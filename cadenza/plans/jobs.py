@@ -17,6 +17,7 @@ from cadenza.plans import report_sql
 from cadenza.schema import TRACK_COLUMNS, TYPED_SCHEMA
 from cadenza.sources import feed, sinks, storage
 from cadenza.sources.tables import read_parquet, read_raw_tracks, read_typed_tracks
+from cadenza.streaming import feed_stream, lookup_stream
 
 CATALOG_TABLE = "tracks"
 FEED_TABLE = "feed_tracks"
@@ -422,3 +423,28 @@ def sql_report_run(spark: SparkSession, folder: str) -> DataFrame:
             sinks.write_table(result, f"report_{name}", _table_location(spark, f"report_{name}"))
     stat = report_sql.run(spark, "genre_popularity", CATALOG_TABLE)
     return sinks.write_table(stat, STAT_TABLE, _table_location(spark, STAT_TABLE))
+
+
+# ---------------------------------------------------------------- streams
+
+def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the drops as a stream into the live feed table; return its rows."""
+    return feed_stream.feed_ingest(spark, table_path(folder, "track_feed_lines"))
+
+
+def genre_popularity_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.genre_popularity_live(spark, table_path(folder, "track_feed_lines"))
+
+
+def feed_daily_genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.daily_genre_popularity_live(spark, table_path(folder, "track_feed_lines"))
+
+
+def stat_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    dump_path = table_path(folder, "track_dump")
+    return feed_stream.stat_refresh(spark, read_typed_tracks(spark, dump_path), dump_path,
+                                    table_path(folder, "track_feed_lines"))
+
+
+def lookup_hourly_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup_stream.lookup_hourly(spark, table_path(folder, "lookup_requests"))
