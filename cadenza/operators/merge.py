@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from cadenza.schema import TRACK_COLUMNS
 
 KEY = ["track_id", "track_genre"]
-FEED_ORDER = [F.col("landed_at").desc(), F.col("source_file").desc(), F.col("line_no").desc()]
+
+
+def _feed_order() -> list[Column]:
+    """Latest landed_at, then greatest file name, then greatest line number."""
+    return [F.col("landed_at").desc(), F.col("source_file").desc(), F.col("line_no").desc()]
 
 
 def _dump_order() -> list[Column]:
@@ -39,7 +43,7 @@ def feed_latest(records: DataFrame) -> DataFrame:
     """The winning feed record per key; needs landed_at, source_file, line_no."""
     keyed = records.filter(F.col("track_id").isNotNull())
     return _first_per_key(keyed.select(*TRACK_COLUMNS, "source_file", "landed_at", "line_no"),
-                          FEED_ORDER)
+                          _feed_order())
 
 
 def upsert(dump: DataFrame, records: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def upsert(dump: DataFrame, records: DataFrame) -> DataFrame:
                  .select(*TRACK_COLUMNS, F.lit(1).alias("_feed"),
                          F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
                          "source_file", "line_no"))
-    order = [F.col("_feed").desc(), *FEED_ORDER, *_dump_order()]
+    order = [F.col("_feed").desc(), *_feed_order(), *_dump_order()]
     winners = _first_per_key(from_dump.unionByName(from_feed), order)
     return winners.select(*TRACK_COLUMNS, F.col("source_file").alias("source"))
 
