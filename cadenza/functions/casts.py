@@ -22,22 +22,33 @@ from cadenza.schema import (
 )
 
 # Sign, integer digits and an optional fraction, with surrounding white space.
-INTEGER_TEXT = r"^\s*([+-]?)(\d+\.?\d*|\.\d+)\s*$"
-# The same, with an optional exponent; the number itself is group 1.
-DECIMAL_TEXT = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
+INTEGER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+# The same, with an optional exponent.
+DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# The white space that \s matches, for trimming without a regular expression.
+_SPACE = " \t\n\x0b\f\r"
 
 
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _trimmed(c: Column) -> Column:
+    return F.trim(c, F.lit(_SPACE))
+
+
 def lenient_integer(c: Column | str, spark_type: str = "int") -> Column:
-    """Integer from text, truncated toward zero; NULL for anything else."""
+    """Integer from text, truncated toward zero; NULL for anything else.
+
+    One regular-expression test decides validity; the value is the text
+    before the decimal point.  An empty whole part ('.5', '-.5') is 0; a whole
+    part that does not fit the type is NULL.
+    """
     c = _as_column(c)
-    sign = F.regexp_extract(c, INTEGER_TEXT, 1)
-    whole = F.regexp_extract(F.regexp_extract(c, INTEGER_TEXT, 2), r"^(\d*)", 1)
-    digits = F.when(whole == "", F.lit("0")).otherwise(whole)
-    return F.when(c.rlike(INTEGER_TEXT), F.concat(sign, digits).try_cast(spark_type))
+    whole = F.substring_index(_trimmed(c), ".", 1)
+    value = F.coalesce(whole.try_cast(spark_type),
+                       F.when(F.length(whole) <= 1, F.lit(0).cast(spark_type)))
+    return F.when(c.rlike(INTEGER_TEXT), value)
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -51,10 +62,10 @@ def lenient_long(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Double from decimal text; NaN, infinity and junk become NULL."""
+    """Double from decimal text; NaN, infinity, overflow and junk become NULL."""
     c = _as_column(c)
-    number = F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("double")
-    return F.when(c.rlike(DECIMAL_TEXT) & ~F.isnan(number) & (F.abs(number) != float("inf")), number)
+    number = _trimmed(c).try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(number) != float("inf")), number)
 
 
 def lenient_bool(c: Column | str) -> Column:
