@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB over the raw tables, used to check the jobs.
+"""Independent DuckDB SQL over the raw tables, used to check the jobs.
 
 Each statement reads the tables as views named track_dump, track_feed_lines
 and lookup_requests, and restates a job's result independently of Spark: the
@@ -204,3 +204,55 @@ SELECT CAST(requested_at AS DATE) AS day, count(*) AS requests,
        count(*) FILTER (WHERE found) AS found,
        count(*) FILTER (WHERE found)::DOUBLE / count(*) AS hit_rate
 FROM resolved GROUP BY 1"""
+
+REDELIVERED_FILES = """
+WITH lines AS (SELECT DISTINCT file_name, landed_at, line_no, line FROM track_feed_lines),
+deliveries AS (
+  SELECT file_name, landed_at,
+         list(CAST(line_no AS VARCHAR) || chr(1) || line ORDER BY line_no, line) AS content
+  FROM lines GROUP BY file_name, landed_at)
+SELECT file_name, count(*) AS deliveries, min(landed_at) AS first_landed_at,
+       max(landed_at) AS last_landed_at, count(DISTINCT content) = 1 AS identical
+FROM deliveries GROUP BY file_name HAVING count(*) >= 2"""
+
+HOURLY_REQUESTS = f"""
+SELECT date_trunc('hour', requested_at) AS hour_start, count(*) AS requests,
+       count(*) FILTER (WHERE term IS NULL
+                        OR regexp_replace(term, '^{_SPACE}+|{_SPACE}+$', '', 'g') = '') AS empty_terms
+FROM (SELECT DISTINCT request_id, requested_at, term FROM lookup_requests)
+GROUP BY 1"""
+
+LOOSE_NAME_MATCHES = _WITH + f"""
+, first_names AS ({FIRST_TRACK_PER_NAME.replace(_WITH, '')})
+, reqs AS ({CLEANED_SEARCH_TERMS})
+, misses AS (
+  SELECT r.request_id, r.clean_term FROM reqs r LEFT JOIN first_names f
+    ON r.clean_term = f.track_name AND r.clean_term <> ''
+  WHERE f.track_id IS NULL AND r.clean_term IS NOT NULL AND r.clean_term <> '')
+, names AS (
+  SELECT lower(nfc_normalize(track_name)) AS folded, min(track_name) AS suggested_name
+  FROM typed WHERE track_name IS NOT NULL GROUP BY 1)
+SELECT m.request_id, m.clean_term, n.suggested_name
+FROM misses m JOIN names n ON lower(nfc_normalize(m.clean_term)) = n.folded"""
+
+_RESOLVED_WITH_TERMS = _WITH + f"""
+, first_names AS ({FIRST_TRACK_PER_NAME.replace(_WITH, '')})
+, reqs AS ({CLEANED_SEARCH_TERMS})
+, resolved AS (
+  SELECT r.request_id, r.clean_term, f.track_id, f.track_name, f.track_id IS NOT NULL AS found
+  FROM reqs r LEFT JOIN first_names f ON r.clean_term = f.track_name AND r.clean_term <> '')
+"""
+
+TOP_UNMATCHED_TERMS = _RESOLVED_WITH_TERMS + """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, clean_term) AS INTEGER) AS rank,
+       clean_term, requests
+FROM (SELECT clean_term, count(*) AS requests FROM resolved
+      WHERE NOT found AND clean_term IS NOT NULL AND clean_term <> '' GROUP BY clean_term)
+ORDER BY requests DESC, clean_term LIMIT 100"""
+
+TOP_REQUESTED_TRACKS = _RESOLVED_WITH_TERMS + """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, track_id) AS INTEGER) AS rank,
+       track_id, track_name, requests
+FROM (SELECT track_id, min(track_name) AS track_name, count(*) AS requests FROM resolved
+      WHERE found GROUP BY track_id)
+ORDER BY requests DESC, track_id LIMIT 50"""

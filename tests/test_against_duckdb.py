@@ -55,6 +55,11 @@ CASES = {
     "search_term_clean": (jobs.search_term_clean, sql.CLEANED_SEARCH_TERMS),
     "track_lookup_batch": (jobs.track_lookup_batch, sql.RESOLVED_REQUESTS),
     "lookup_daily_hit_rate": (jobs.lookup_daily_hit_rate, sql.DAILY_HIT_RATE),
+    "feed_redelivered_files": (jobs.feed_redelivered_files, sql.REDELIVERED_FILES),
+    "lookup_hourly_stream": (jobs.lookup_hourly_stream, sql.HOURLY_REQUESTS),
+    "search_terms_normalised_match": (jobs.search_terms_normalised_match, sql.LOOSE_NAME_MATCHES),
+    "unmatched_search_terms": (jobs.unmatched_search_terms, sql.TOP_UNMATCHED_TERMS),
+    "top_requested_tracks": (jobs.top_requested_tracks, sql.TOP_REQUESTED_TRACKS),
 }
 
 
