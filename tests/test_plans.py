@@ -33,3 +33,12 @@ def test_first_per_name_limits_before_shuffle(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_typed_table_gets_pushdown(spark, data_dir):
+    from cadenza.operators import reports, tiers
+    jobs.typed_catalog_build(spark, f"{data_dir}/sf0.001")
+    high = _plan(tiers.tier(spark.table(jobs.CATALOG_TABLE), "high"))
+    assert "GreaterThan(popularity,80)" in high
+    metre = _plan(reports.in_metre(spark.table(jobs.CATALOG_TABLE)))
+    assert "EqualTo(time_signature,4)" in metre
