@@ -7,13 +7,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cadenza.llm import exact_dedup, near_dedup
+from cadenza.llm import exact_dedup, language, mixing, near_dedup, packing, quality, sharding, tokens, topk, toxicity
+from cadenza.llm.staging import stage
 from cadenza.plans.jobs import table_path
 from cadenza.sources.tables import read_parquet
 
+SEQUENCE = 2048  # tokens in a training sequence
+GOOD = 0.3  # least quality score of a good document
+TOXIC = 0.7  # least score of a toxic document
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, "documents"))
@@ -30,3 +36,69 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their five-word runs."""
     return near_dedup.near_duplicates(documents(spark, folder))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in pieces of at most 2,048, packed into sequences."""
+    pieces = stage(tokens.pieces(documents(spark, folder), SEQUENCE), "pieces")
+    return packing.pack_items(pieces, SEQUENCE)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth one."""
+    rows = read_parquet(spark, table_path(folder, "embeddings"))
+    vectors = stage(topk.whole_vectors(rows, scale=64), "vectors")
+    return topk.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A mix half as large again as the corpus, in which sources by name weigh 5, 2
+    and 1 in turn and none is read more than twice."""
+    return mix_of(documents(spark, folder)).drop("source")
+
+
+def mix_of(docs: DataFrame) -> DataFrame:
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    sizes = stage(docs.select("doc_id", "source", words.alias("size")), "sizes")
+    turn = F.row_number().over(W.orderBy(F.col("source").asc_nulls_last()))
+    weights = sizes.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (5.0, 2.0, 1.0))), (turn - 1) % 3 + 1).alias("weight"))
+    return mixing.mix(sizes, weights, epochs=2, total_share=1.5)
+
+
+def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of equal count, each with the corpus's mixture of sources."""
+    return (sharding.interleave(documents(spark, folder), shards=8)
+            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+
+
+def _part(of: int) -> Column:
+    """A document's part in ``of``, by the checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_parquet(spark, table_path(folder, "labels")).select("doc_id", F.col(name).cast("int").alias("label"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality. A fifth of the documents is held out of learning."""
+    docs = documents(spark, folder)
+    trees = quality.fit(docs, _labels(spark, folder, "quality").where(_part(5) != 0))
+    return (docs.select("doc_id", (_part(5) == 0).alias("held_out"), quality.score(F.col("text"), trees).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. A third of the documents is held out of learning."""
+    docs = documents(spark, folder)
+    model = toxicity.fit(docs, _labels(spark, folder, "toxic").where(_part(3) != 1))
+    return (docs.select("doc_id", (_part(3) == 1).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language. A third of the documents is held out of learning."""
+    docs = documents(spark, folder)
+    found = language.identify(F.col("text"), language.fit(docs.where(_part(3) != 1)))
+    return (docs.select("doc_id", (_part(3) == 1).alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"))
