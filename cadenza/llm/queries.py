@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cadenza.llm import exact_dedup, language, mixing, near_dedup, packing, quality, sharding, tokens, topk, toxicity
+from cadenza.llm import exact_dedup, language, licences, mixing, near_dedup, packing, quality, sharding, tokens, topk, toxicity
 from cadenza.llm.staging import stage
 from cadenza.plans.jobs import table_path
 from cadenza.sources.tables import read_parquet
@@ -76,14 +76,14 @@ def _part(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
 
 
-def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, "labels")).select("doc_id", F.col(name).cast("int").alias("label"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality. A fifth of the documents is held out of learning."""
     docs = documents(spark, folder)
-    trees = quality.fit(docs, _labels(spark, folder, "quality").where(_part(5) != 0))
+    trees = quality.fit(docs, labels(spark, folder, "quality").where(_part(5) != 0))
     return (docs.select("doc_id", (_part(5) == 0).alias("held_out"), quality.score(F.col("text"), trees).alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD).cast("int")))
 
@@ -91,7 +91,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. A third of the documents is held out of learning."""
     docs = documents(spark, folder)
-    model = toxicity.fit(docs, _labels(spark, folder, "toxic").where(_part(3) != 1))
+    model = toxicity.fit(docs, labels(spark, folder, "toxic").where(_part(3) != 1))
     return (docs.select("doc_id", (_part(3) == 1).alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC).cast("int")))
 
@@ -102,3 +102,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language.identify(F.col("text"), language.fit(docs.where(_part(3) != 1)))
     return (docs.select("doc_id", (_part(3) == 1).alias("held_out"), found.alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its family and place."""
+    return licences.notices(documents(spark, folder))
