@@ -25,6 +25,8 @@ SIGN_COST, SKIP_COST, REPEAT_COST, DOUBLE_COST = 1.0, 0.2, 0.2, 1.5
 _SIGNS = re.escape("".join(LOOKS_LIKE) + SEPARATORS)
 # A sign within a word, or a letter three times in a row.
 DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|^[{_SIGNS}]+[^\W\d_]|([^\W\d_])\1\1")
+# Signs at the end are punctuation.
+TRAILING = re.compile(r"[\W_]+$")
 SIZE = 28  # word boundary, a to z, any other letter
 
 
@@ -61,7 +63,7 @@ def restore(word: str, costs: np.ndarray) -> str:
         return "".join(filter(str.isalpha, word))
     paths = {(0, 0): (0.0, "")}  # by the last two letters
     before = ""
-    for sign in word.strip(SEPARATORS):
+    for sign in TRAILING.sub("", word):
         steps = [(letter, SIGN_COST + 2 * (sign == "*")) for letter in LOOKS_LIKE.get(sign, "")]
         if sign.isalpha():
             steps = [(sign, DOUBLE_COST if sign == before else 0.0)]

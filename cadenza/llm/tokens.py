@@ -17,10 +17,10 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 CACHED_PARTS = 600_000
 # The parts of a lower-case text that the tokenizer looks for merges in: letters,
 # contractions, single digits, and other signs.
-LETTER, DIGIT, SPACE = "a-zA-Zªµº\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9²³¹¼½¾", r" \t-\r\x85\xa0"
+LETTER, DIGIT, SPACE = "a-zA-Zªµº\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f", "0-9²³¹¼½¾", r" \t-\r\x85\xa0"
 PARTS = re.compile(f"[{LETTER}]+|'(?:s|t|re|ve|m|ll|d)|[{DIGIT}]|[^{LETTER}{DIGIT}{SPACE}]+")
 # Other scripts, combining marks, and a letter that grows when lower-cased.
-OTHER = re.compile("[^\x00-\u012f\u0131-\u024f]")
+OTHER = re.compile("[^\x00-\u012f\u0131-\u017f]")
 # Byte-level vocabularies write printable bytes as themselves, others from U+0100 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_SIGNS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512)))

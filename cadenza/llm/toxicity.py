@@ -88,8 +88,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
             for text, label in zip(batch["text"], batch["label"]):
                 words = {noisy_channel.restore(w, costs) for w in set(split_words(text))}
                 found[label].update({e for w in words for e in entries(w)})
-            for label in (0, 1):
-                yield pd.DataFrame({"entry": list(found[label]), "label": label, "n": list(found[label].values())})
+            rows = [(entry, label, n) for label in (0, 1) for entry, n in found[label].items()]
+            yield pd.DataFrame(rows, columns=["entry", "label", "n"])
 
     sizes = dict(texts.groupBy("label").count().collect())
     toxic, clean = F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)), F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0))
