@@ -22,7 +22,7 @@ _FIELD = r'(?<=^|,)((?:[^,"]++|"[^"]*+")*+)'
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def quote_count(line: Column) -> Column:

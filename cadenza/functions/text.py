@@ -57,14 +57,13 @@ def nfc_lower(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).lower())
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def utc_instant(c: Column | str) -> Column:
     """A zone-less timestamp read as UTC, as an instant (TIMESTAMP).
 
-    Independent of the session time zone.
+    Built from the date and clock fields, as a difference of timestamps would go
+    through the session's time zone, where some clock times don't exist.
     """
-    c = _as_column(c)
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), c.cast("timestamp_ntz"))
-    return F.timestamp_micros(micros)
+    c = _as_column(c).cast("timestamp_ntz")
+    minutes = F.unix_date(c.cast("date")).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    second = F.date_part(F.lit("SECOND"), c)
+    return F.timestamp_micros(minutes * 60_000_000 + (second * 1_000_000).cast("long"))

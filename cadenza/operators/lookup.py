@@ -117,11 +117,10 @@ def tracks_json(df: DataFrame) -> DataFrame:
 
 def name_collisions(df: DataFrame) -> DataFrame:
     """Names carried by two or more distinct track_ids, with the id a search returns."""
-    ids = (df.filter(F.col("track_name").isNotNull())
-             .groupBy("track_name").agg(F.count_distinct("track_id").alias("track_ids"))
-             .filter(F.col("track_ids") >= 2))
-    chosen = first_per_name(df).select("track_name", F.col("track_id").alias("chosen_track_id"))
-    return ids.join(chosen, "track_name", "inner").select("track_name", "track_ids", "chosen_track_id")
+    return (df.filter(F.col("track_name").isNotNull())
+              .groupBy("track_name").agg(F.count_distinct("track_id").alias("track_ids"),
+                                         F.min("track_id").alias("chosen_track_id"))
+              .filter(F.col("track_ids") >= 2))
 
 
 def daily_hit_rate(resolved: DataFrame) -> DataFrame:

@@ -304,13 +304,18 @@ def most_requested_term(spark: SparkSession, folder: str) -> Column:
     return top.select("clean_term").scalar()
 
 
-def track_name_lookup(spark: SparkSession, folder: str, term: str | None = None) -> DataFrame:
-    """The one track a name search for ``term`` returns.
+MOST_REQUESTED = object()
+
+
+def track_name_lookup(spark: SparkSession, folder: str, term: str | None | object = MOST_REQUESTED) -> DataFrame:
+    """The one track a name search for ``term`` returns; none for a NULL term.
 
     Without a term, looks up the term users search for most often.
     """
     tracks = typed_tracks(spark, folder)
-    if term is not None:
+    if term is None:
+        return tracks.limit(0)
+    if term is not MOST_REQUESTED:
         return lookup.lookup_track(tracks, term)
     wanted = most_requested_term(spark, folder)
     return lookup.lookup_track_column(tracks, wanted)

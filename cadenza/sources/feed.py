@@ -43,8 +43,8 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of each file's latest delivery, each once."""
-    latest = lines.join(latest_deliveries(lines), DELIVERY, "left_semi")
-    return distinct_lines(latest)
+    # Copies go first: their key spreads the lines of a large file over tasks.
+    return distinct_lines(lines).join(latest_deliveries(lines), DELIVERY, "left_semi")
 
 
 def with_parse(lines: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 def drop_date(file_name: Column) -> Column:
     """The drop date written in a file name such as tracks_2026-01-02_ab12cd34.csv."""
-    return F.to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def delivery_manifest(lines: DataFrame) -> DataFrame:

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "cadenza.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Bumped when the layout of stored state changes, so old state is not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -45,6 +47,34 @@ def input_tag(*paths: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
+def stream_tag(spark: SparkSession, path: str, *others: str) -> str:
+    """The tag of a stream's state, which changes when a file it may have read does.
+
+    The files under ``path`` are recorded with size and modification time.  New
+    files keep the tag.  A recorded file that is gone or was replaced gives a new
+    one, so the stream starts over and reads the new content.
+    """
+    tag = input_tag(path, *others)
+    root = state_path(spark, "inputs", tag)
+    now = (spark.read.parquet(path)
+           .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    generation, recorded = 0, None
+    try:
+        recorded = spark.read.parquet(root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    if recorded is not None:
+        generation = recorded.agg(F.max("generation")).first()[0]
+        seen = recorded.where(F.col("generation") == generation).drop("generation").distinct()
+        changed = not seen.join(now, now.columns, "left_anti").isEmpty()
+        generation += changed
+        now = now if changed else now.join(seen, now.columns, "left_anti")
+    if recorded is None or not now.isEmpty():
+        now.withColumn("generation", F.lit(generation)).write.mode("append").parquet(root)
+    return f"{tag}-{generation}"
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 

@@ -45,12 +45,13 @@ class FeedStore:
         """Parse one micro-batch and store its records, quarantine and deliveries."""
         parsed = feed.with_parse(feed.distinct_lines(lines)).persist()
         try:
-            deliveries = parsed.select("file_name", "landed_at").distinct()
-            deliveries.write.mode("overwrite").parquet(self.part("deliveries", batch_id))
             bad = parsed.filter((F.col("kind") == "data") & F.col("reason").isNotNull())
             feed.quarantine_rows(bad).write.mode("overwrite").parquet(self.part("quarantine", batch_id))
             records = feed.typed_records(parsed, keep=["landed_at"])
             records.write.mode("overwrite").parquet(self.part("records", batch_id))
+            # Last, as a delivery counts from then on.
+            deliveries = parsed.select("file_name", "landed_at").distinct()
+            deliveries.write.mode("overwrite").parquet(self.part("deliveries", batch_id))
         finally:
             parsed.unpersist()
 
@@ -64,8 +65,8 @@ class FeedStore:
     def current_records(self, keep_landed: bool = False) -> DataFrame:
         """Valid records of each file's latest delivery, each line once."""
         latest = self.latest_deliveries().withColumnRenamed("file_name", "source_file")
-        records = self._read("records").join(latest, ["source_file", "landed_at"], "left_semi")
-        records = records.dropDuplicates(["source_file", "landed_at", "line_no"])
+        records = self._read("records").dropDuplicates(["source_file", "landed_at", "line_no"])
+        records = records.join(latest, ["source_file", "landed_at"], "left_semi")
         return records.select(*RECORD_COLUMNS, *(["landed_at"] if keep_landed else []))
 
     def current_quarantine(self) -> DataFrame:
@@ -78,17 +79,20 @@ def run_feed_stream(spark: SparkSession, lines_path: str, name: str,
                     max_files: int | None = None) -> FeedStore:
     """Run the feed ingest stream over everything available, then stop.
 
-    ``after_batch`` refreshes derived results once a batch is stored.  State
+    ``after_batch`` refreshes derived results once a batch is stored, and also when
+    there was nothing new, so that results lost or replaced since are restored.  State
     lives under the shared checkpoint folder, keyed by the input path, so a
     rerun resumes where the last run stopped.
     """
-    tag = storage.input_tag(lines_path)
+    tag = storage.stream_tag(spark, lines_path)
+    refreshed = []
     store = FeedStore(spark, storage.state_path(spark, "feed", tag, name, "store"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.write_batch(batch, batch_id)
         if after_batch is not None:
             after_batch(store)
+            refreshed.append(batch_id)
 
     query = (stream_parquet(spark, lines_path, max_files).writeStream
              .queryName(f"{name}_{tag}")
@@ -97,6 +101,8 @@ def run_feed_stream(spark: SparkSession, lines_path: str, name: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    if after_batch is not None and not refreshed:
+        after_batch(store)
     return store
 
 

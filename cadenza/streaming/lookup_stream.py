@@ -4,7 +4,8 @@ Requests logged twice are dropped by Spark's stateful streaming
 deduplication on request_id over the whole stream (no watermark, since rows
 may be logged arbitrarily late and still count in their own hour).  Counts per
 hour are a streaming aggregation in complete mode; each micro-batch replaces
-the result table, so a replayed batch writes the same table again.  Progress
+the stored counts, so a replayed batch writes the same again, and every run ends
+by publishing them as the result table.  Progress
 and state live in the checkpoint, so a restart resumes without counting a
 request twice.  On a cluster the deduplication state should sit in the RocksDB
 state store, which keeps it on local disk with changelog checkpoints.
@@ -26,22 +27,21 @@ def hourly_counts(requests: DataFrame) -> DataFrame:
     """Per UTC hour of requested_at: distinct requests and those with an empty term."""
     unique = requests.dropDuplicates(["request_id"])
     empty = F.col("term").isNull() | (clean_term("term") == "")
-    hours = unique.groupBy(F.date_trunc("hour", F.col("requested_at")).alias("hour"))
+    # By the epoch, so that the session's time zone has no say in it.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(utc_instant("requested_at")) / 3600) * 3600)
+    hours = unique.groupBy(hour.alias("hour_start"))
     return hours.agg(F.count(F.lit(1)).alias("requests"),
                      F.count(F.when(empty, 1)).alias("empty_terms"))
 
 
-def _shape(counts: DataFrame) -> DataFrame:
-    return counts.select(utc_instant("hour").alias("hour_start"), "requests", "empty_terms")
-
-
 def lookup_hourly(spark: SparkSession, requests_path: str, max_files: int | None = None) -> DataFrame:
     """Run the hourly count stream over everything available; return the table."""
-    tag = storage.input_tag(requests_path)
+    tag = storage.stream_tag(spark, requests_path)
+    latest = storage.state_path(spark, "lookup", tag, "counts")
     location = storage.output_path(spark, "streams", tag, RESULT_TABLE)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(_shape(batch), RESULT_TABLE, location)
+        batch.write.mode("overwrite").parquet(latest)
 
     query = (hourly_counts(stream_parquet(spark, requests_path, max_files))
              .writeStream.outputMode("complete")
@@ -51,4 +51,4 @@ def lookup_hourly(spark: SparkSession, requests_path: str, max_files: int | None
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(location)
+    return sinks.write_table(spark.read.parquet(latest), RESULT_TABLE, location)

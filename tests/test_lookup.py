@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import Row
 
+from cadenza.plans import jobs
 from cadenza.operators import lookup
 from cadenza.schema import REQUEST_SCHEMA, TRACK_COLUMNS, TYPED_SCHEMA
 
@@ -67,3 +68,13 @@ def test_cards_profiles_and_json(spark):
         ["danceability", "energy", "loudness", "liveness", "acousticness", "tempo"], 1))
     body = json.loads(lookup.tracks_json(tracks.filter("track_id = 'C'")).first().track_json)
     assert list(body) == TRACK_COLUMNS and body["key"] == 0 and body["tempo"] is None
+
+
+def test_name_lookup_job(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    tracks = jobs.typed_tracks(spark, folder)
+    name = tracks.where("track_name is not null and trim(track_name) = track_name").first().track_name
+    assert [r.track_name for r in jobs.track_name_lookup(spark, folder, f" {name}\r\n").collect()] == [name]
+    assert jobs.track_name_lookup(spark, folder, None).count() == 0
+    assert jobs.track_name_lookup(spark, folder, " ").count() == 0
+    assert jobs.track_name_lookup(spark, folder).count() <= 1

@@ -54,3 +54,35 @@ def test_hourly_stream_restart(spark, data_dir):
     assert first == again
     total = jobs.requests(spark, f"{data_dir}/sf0.001").select("request_id").distinct().count()
     assert sum(r[1] for r in first) == total
+
+
+def test_hours_are_utc_in_any_session_zone(spark, scratch):
+    """In New York there is no half past two on the day its clocks go forward."""
+    path = os.path.join(scratch, "spring_requests")
+    (spark.sql("SELECT id AS request_id, timestamp_ntz'2026-03-08 02:30:00' + make_interval(0, 0, 0, 0, int(id)) AS requested_at, 'x' AS term FROM range(2)")
+     .write.parquet(path))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = lookup_stream.lookup_hourly(spark, path).selectExpr("unix_seconds(hour_start) % 86400 AS second", "requests").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(tuple, rows)) == [(7200, 1), (10800, 1)]
+
+
+def test_replaced_input_starts_afresh(spark, scratch):
+    path = os.path.join(scratch, "replaced_requests")
+    for n in (5, 9):
+        (spark.sql(f"SELECT id AS request_id, timestamp_ntz'2026-02-01 00:10:00' AS requested_at, 'x' AS term FROM range({n})")
+         .coalesce(1).write.mode("overwrite").parquet(path))
+        assert [r.requests for r in lookup_stream.lookup_hourly(spark, path).collect()] == [n]
+
+
+def test_lost_and_replaced_results_are_published_again(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    first = sorted(map(str, jobs.stat_incremental_refresh(spark, folder).collect()))
+    jobs.sql_report_run(spark, folder)
+    spark.sql("DROP TABLE IF EXISTS lookup_hourly_live")
+    jobs.stat_incremental_refresh(spark, folder)
+    jobs.lookup_hourly_stream(spark, folder)
+    assert sorted(map(str, spark.table("stat").collect())) == first
+    assert spark.table("lookup_hourly_live").count() > 0
