@@ -137,20 +137,30 @@ def ranked(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def unmatched_terms(resolved: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` most requested cleaned terms that found nothing."""
-    misses = (resolved.filter(~F.col("found") & F.col("clean_term").isNotNull() &
-                              (F.col("clean_term") != ""))
-                      .groupBy("clean_term").agg(F.count(F.lit(1)).alias("requests")))
+def term_counts(requests: DataFrame) -> DataFrame:
+    """Each non-empty cleaned term with its number of requests.
+
+    Reports join these counts to the names, not the requests themselves, so a term
+    that many ask for is one row in the join.
+    """
+    return (clean_requests(requests).filter(F.col("clean_term") != "")
+            .groupBy("clean_term").agg(F.count(F.lit(1)).alias("requests")))
+
+
+def unmatched_terms(requests: DataFrame, tracks: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` most requested cleaned terms that name no track."""
+    names = tracks.select(F.col("track_name").alias("clean_term"))
+    misses = term_counts(requests).join(names, "clean_term", "left_anti")
     order = [F.col("requests").desc(), F.col("clean_term").asc()]
     return ranked(misses, order, n).select("rank", "clean_term", "requests")
 
 
-def top_tracks(resolved: DataFrame, n: int = 50) -> DataFrame:
+def top_tracks(requests: DataFrame, tracks: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` tracks most often returned by name searches."""
-    hits = (resolved.filter(F.col("found"))
-                    .groupBy("track_id").agg(F.count(F.lit(1)).alias("requests"),
-                                             F.min("track_name").alias("track_name")))
+    served = tracks.groupBy("track_name").agg(F.min("track_id").alias("track_id"))
+    hits = (term_counts(requests).join(served, F.col("clean_term") == F.col("track_name"))
+            .groupBy("track_id").agg(F.sum("requests").alias("requests"),
+                                     F.min("track_name").alias("track_name")))
     order = [F.col("requests").desc(), F.col("track_id").asc()]
     return ranked(hits, order, n).select("rank", "track_id", "track_name", "requests")
 

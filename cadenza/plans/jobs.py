@@ -339,11 +339,11 @@ def lookup_daily_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_search_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return lookup.unmatched_terms(_resolved(spark, folder), 100)
+    return lookup.unmatched_terms(requests(spark, folder), typed_tracks(spark, folder), 100)
 
 
 def top_requested_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    return lookup.top_tracks(_resolved(spark, folder), 50)
+    return lookup.top_tracks(requests(spark, folder), typed_tracks(spark, folder), 50)
 
 
 def search_terms_normalised_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,18 @@ def test_partial_aggregation_before_shuffle(spark, data_dir):
     assert "partial_avg" in plan and "Exchange" in plan
 
 
+def test_search_reports_count_terms_before_the_join(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        misses = _plan(jobs.unmatched_search_terms(spark, f"{data_dir}/sf0.001"))
+        top = _plan(jobs.top_requested_tracks(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "partial_count" in misses and "partial_count" in top
+    assert "ReadSchema: struct<track_name:string>" in misses
+    assert "ReadSchema: struct<track_id:string,track_name:string>" in top
+
+
 def test_first_per_name_limits_before_shuffle(spark, data_dir):
     df = jobs.first_track_per_name(spark, f"{data_dir}/sf0.001")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
