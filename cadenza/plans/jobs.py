@@ -21,6 +21,7 @@ from cadenza.streaming import feed_stream, lookup_stream
 
 CATALOG_TABLE = "tracks"
 FEED_TABLE = "feed_tracks"
+FILE_QUARANTINE_TABLE = "tracks_quarantine"
 QUARANTINE_TABLE = "feed_quarantine"
 MERGED_TABLE = "tracks_merged"
 STAT_TABLE = "stat"
@@ -82,6 +83,19 @@ def _ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
+def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load the CSV files at ``path``, a file or a folder, as the catalogue table.
+
+    Replaces the table. Malformed records go to the table ``tracks_quarantine``
+    with their file, text and reason.
+    """
+    parsed = feed.with_parse(feed.file_lines(spark, path)).filter(F.col("kind") == "data")
+    sinks.write_table(feed.quarantine_rows(parsed).drop("line_no"), FILE_QUARANTINE_TABLE,
+                      _table_location(spark, FILE_QUARANTINE_TABLE))
+    return sinks.write_table(feed.typed_records(parsed).drop("line_no"), CATALOG_TABLE,
+                             _table_location(spark, CATALOG_TABLE))
+
+
 def catalog_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and type the CSV drops into the feed catalogue table."""
     valid, _ = _ingest(spark, folder)

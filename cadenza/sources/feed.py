@@ -19,7 +19,7 @@ line number), which spreads a hot file over all tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions import csvline
@@ -47,6 +47,20 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).join(latest_deliveries(lines), DELIVERY, "left_semi")
 
 
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, line_no and line of the CSV files at ``path``, a file or a folder.
+
+    Large files are read in parts, where lines have no number. Headers are known by
+    their text, which names the columns, and get number 1; other lines have NULL.
+    """
+    header = F.regexp_replace("value", "^\uFEFF|\r$", "") == ",".join(TRACK_COLUMNS)
+    # Spark gives names as in a URL, but for plus signs, which stand for themselves.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(name.alias("file_name"),
+                    F.when(header, 1).alias("line_no"), F.col("value").alias("line")))
+
+
 def with_parse(lines: DataFrame) -> DataFrame:
     """Adds the parse of each line: text less its CR, kind, fields and validity.
 
