@@ -66,9 +66,10 @@ def mix_of(docs: DataFrame) -> DataFrame:
 
 
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight shards of equal count, each with the corpus's mixture of sources."""
+    """Eight shards of equal count, each with the corpus's mixture of sources. A
+    document's size is its UTF-8 bytes and one more for its end."""
     return (sharding.interleave(documents(spark, folder), shards=8)
-            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+            .select("doc_id", (F.col("size") + 1).alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
 
 
 def _part(of: int) -> Column:

@@ -82,6 +82,12 @@ def test_shards_are_even_and_alike(spark):
         assert max(of) - min(of) <= 6  # a row for each source at most
 
 
+def test_a_document_in_a_shard_has_a_byte_for_its_end(spark, scratch):
+    folder = f"{scratch}/shard-sizes"
+    spark.createDataFrame([(1, "né", "a", ""), (2, None, "a", ""), (3, "", "b", "")], DOCS).write.parquet(f"{folder}/documents.parquet")
+    assert {r.doc_id: r["size"] for r in queries.corpus_shards(spark, folder).collect()} == {1: 4, 2: 1, 3: 1}
+
+
 def test_search_matches_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(2)
     for name, size in (("SHARD", 150), ("BLOCK", 20), ("LEAF", 8), ("SAMPLE", 100)):
