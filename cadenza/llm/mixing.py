@@ -19,6 +19,8 @@ at its cap. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -42,15 +44,16 @@ def fill_targets(sources: DataFrame, total: float, epochs: float) -> DataFrame:
     return sources.withColumn("target", F.least(cap, share) if weight else cap)
 
 
-def mix(docs: DataFrame, weights: DataFrame, epochs: float, total_share: float, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, epochs: float, total_share: float, seed: int = 0, keys: Sequence[str] = ()) -> DataFrame:
     """One row per document: doc_id, source, size, source_size, target (the words the
     mix takes of its source) and taken (those it takes of the document).
 
     ``docs`` has doc_id, source and size, and ``weights`` a weight for each source;
-    both should be stored tables. The mix holds ``total_share`` times all sizes.
+    both should be stored tables. The mix holds ``total_share`` times all sizes. Columns
+    of ``docs`` named in ``keys``, which tell rows with equal ids apart, are kept.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    docs = docs.select("doc_id", "source", "size", draw.alias("draw"), F.shiftright(draw, 64 - SLICE_BITS).alias("slice"))
+    docs = docs.select("doc_id", *keys, "source", "size", draw.alias("draw"), F.shiftright(draw, 64 - SLICE_BITS).alias("slice"))
     slices = docs.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     by_source = W.partitionBy("source")
     slices = stage(slices.select("*", F.sum("slice_size").over(by_source).alias("source_size"),
@@ -62,11 +65,11 @@ def mix(docs: DataFrame, weights: DataFrame, epochs: float, total_share: float,
 
     plan = (slices.join(targets, F.col("source").eqNullSafe(F.col("named"))).drop("named", "slice_size")
             .withColumnsRenamed({"source": "of", "slice": "part"}))
-    earlier = W.partitionBy("source", "slice").orderBy("draw", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    earlier = W.partitionBy("source", "slice").orderBy("draw", "doc_id", "size", *keys).rowsBetween(W.unboundedPreceding, -1)
     ranked = docs.withColumn("inside", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before") - F.col("inside")))
     return (ranked.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
             .withColumn("whole", whole)
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") * F.col("size") + extra).alias("taken")))
+            .select("doc_id", *keys, "source", "size", "source_size", "target", (F.col("whole") * F.col("size") + extra).alias("taken")))

@@ -57,12 +57,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_of(documents(spark, folder)).drop("source")
 
 
-def mix_of(docs: DataFrame) -> DataFrame:
+def mix_of(docs: DataFrame, *keys: str) -> DataFrame:
+    """The mix of :func:`source_mix` with the sources, and with the columns ``keys``."""
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sizes = stage(docs.select("doc_id", "source", words.alias("size")), "sizes")
+    sizes = stage(docs.select("doc_id", *keys, "source", words.alias("size")), "sizes")
     turn = F.row_number().over(W.orderBy(F.col("source").asc_nulls_last()))
     weights = sizes.select("source").distinct().select("source", F.element_at(F.array(*map(F.lit, (5.0, 2.0, 1.0))), (turn - 1) % 3 + 1).alias("weight"))
-    return mixing.mix(sizes, weights, epochs=2, total_share=1.5)
+    return mixing.mix(sizes, weights, epochs=2, total_share=1.5, keys=keys)
 
 
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
