@@ -7,7 +7,7 @@ with the highest cosine. It is marked as rejected if it is farther from it than
 nearly all texts that the centroid was made of.
 
 Document frequencies are counted over all texts learned from; the centroids are
-clustered on a sample of bounded size.
+clustered on a sample of bounded size, which holds texts of every language.
 
 Results in odd cases: a text that is null or has no letter has no language ("und")
 and scores 0. So have all texts when there is nothing to learn from. Rows without a
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.training import sample_rows
+from cadenza.llm.training import sample_each
 
 SAMPLE = 8_000  # texts that are clustered
 WIDTH = 1024  # hashed trigrams
@@ -82,7 +82,7 @@ def fit(docs: DataFrame) -> Centroids:
             if len(batch):
                 yield pd.DataFrame({"lang": batch["lang"], "x": [v.astype(np.float32).tobytes() for v in _vectors(batch["text"], idf)]})
 
-    rows = sample_rows(docs, SAMPLE).mapInPandas(vectors, "lang string, x binary").toPandas()
+    rows = sample_each(docs, SAMPLE, "lang").mapInPandas(vectors, "lang string, x binary").toPandas()
     centres, names, limits = [], [], []
     for name, own in rows.groupby("lang"):
         x = np.stack([np.frombuffer(v, np.float32) for v in own["x"]])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm import boosting
-from cadenza.llm.training import labelled_texts
+from cadenza.llm.training import fit_trees, labelled_texts
 
 SAMPLE = 20_000  # labelled texts that the trees are fitted on
 
@@ -50,14 +50,13 @@ def statistics(text: str | None) -> np.ndarray:
 
 def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"x": [statistics(t) for t in batch["text"]], "label": batch["label"]})
+        yield pd.DataFrame({"x": [statistics(t) for t in batch["text"]], "label": batch["label"], "chance": batch["chance"]})
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> boosting.Trees:
     """Trees from the documents that ``labels`` (doc_id, label) names."""
-    rows = labelled_texts(docs, labels, SAMPLE).mapInPandas(_features, "x array<double>, label int").toPandas()
-    x = np.stack(rows["x"]) if len(rows) else np.zeros((0, len(statistics(""))))
-    return boosting.fit(x, rows["label"].to_numpy(float))
+    rows = labelled_texts(docs, labels, SAMPLE).mapInPandas(_features, "x array<double>, label int, chance double").toPandas()
+    return fit_trees(rows, len(statistics("")))
 
 
 def score(text: Column, trees: boosting.Trees) -> Column:

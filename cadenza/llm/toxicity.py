@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import boosting, noisy_channel
 from cadenza.llm.staging import stage
-from cadenza.llm.training import labelled_texts
+from cadenza.llm.training import fit_trees, labelled_texts
 
 SAMPLE = 20_000  # labelled texts that are learned from
 LEXICON = 20_000  # most entries
@@ -102,11 +102,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordWeights(lexicon, costs)
         for batch in batches:
-            yield pd.DataFrame({"x": [words.findings(t) for t in batch["text"]], "label": batch["label"]})
+            yield pd.DataFrame({"x": [words.findings(t) for t in batch["text"]], "label": batch["label"], "chance": batch["chance"]})
 
-    rows = texts.mapInPandas(weigh, "x array<double>, label int").toPandas()
-    x = np.stack(rows["x"]) if len(rows) else np.zeros((0, 5))
-    return Model(lexicon, costs, boosting.fit(x, rows["label"].to_numpy(float)))
+    rows = texts.mapInPandas(weigh, "x array<double>, label int, chance double").toPandas()
+    return Model(lexicon, costs, fit_trees(rows, 5))
 
 
 def score(text: Column, model: Model) -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.llm import language, licences, noisy_channel, quality, queries, toxicity
+from cadenza.llm import language, licences, noisy_channel, quality, queries, toxicity, training
 
 ODD = "doc_id long, text string, lang string, source string, label string"
 
@@ -33,6 +35,26 @@ def test_languages(spark, folder):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_rare_languages_and_labels_are_learned(spark, monkeypatch):
+    """Made-up texts, of which one in 400 has the rare language and label."""
+    monkeypatch.setattr(language, "SAMPLE", 100)
+    rng = random.Random(4)
+    common, rare = "the house on the hill is old and white".split(), "zuk vex qarro juxxi wyqqa kezzo".split()
+    rows = [(i, " ".join(rng.choices(common if i % 400 else rare, k=30)), "common" if i % 400 else "rare", int(i % 400 == 0)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, label int")
+    found = docs.where("label = 1").select(language.identify(F.col("text"), language.fit(docs)).lang).collect()
+    assert [r[0] for r in found] == ["rare"] * 10
+    learned = training.labelled_texts(docs, docs.select("doc_id", "label"), 100).toPandas()
+    assert learned["label"].sum() >= 5 and len(learned) < 150
+
+
+def test_scores_are_probabilities_in_the_corpus():
+    x = list(np.random.default_rng(1).normal(size=(2000, 3)))
+    label = np.arange(2000) % 2
+    trees = training.fit_trees(pd.DataFrame({"x": x, "label": label, "chance": np.where(label, 1.0, 0.01)}), 3)
+    assert 0.005 < trees.predict(np.array(x)).mean() < 0.02
+
+
 def test_odd_texts_get_scores(spark, folder):
     odd = spark.createDataFrame([(1, None, None, "a", "x"), (1, "", "en", None, None), (2, "123 !!", "en", "a", "x"), (3, "ab " * 300_000, "en", "a", "x")], ODD)
     labels = queries.labels(spark, folder, "quality")
