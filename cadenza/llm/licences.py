@@ -25,6 +25,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cadenza.llm.training import sample_rows
 
@@ -145,11 +146,17 @@ def train(paragraphs: list[str], rounds: int = 200) -> Model:
     return model
 
 
+def sample_lines(docs: DataFrame) -> list[str]:
+    """Lines of sampled documents, drawn by a hash of their places."""
+    texts = sample_rows(docs.where("text is not null").select("doc_id", "text"), SAMPLE)
+    lines = texts.selectExpr("doc_id", "posexplode(split(text, '\\n')) as (at, line)").where("line <> ''")
+    drawn = lines.select(F.xxhash64(F.lit(5), "doc_id", "at").alias("draw"), F.left("line", F.lit(400)).alias("line"))
+    return [r.line for r in drawn.orderBy("draw", "line").limit(PARAGRAPHS).collect()]
+
+
 def fit(docs: DataFrame) -> Model:
     """A model that knows the corpus's own text from a bounded sample of it."""
-    texts = sample_rows(docs.where("text is not null").select("doc_id", "text"), SAMPLE)
-    lines = texts.selectExpr("doc_id", "explode(split(text, '\\n')) as line").where("line <> ''")
-    return train([r.line for r in lines.selectExpr("left(line, 400) as line").orderBy("line").limit(PARAGRAPHS).collect()])
+    return train(sample_lines(docs))
 
 
 def _scan(model: Model, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
