@@ -7,6 +7,10 @@ paragraphs of the corpus itself. The probability that a notice must reach is
 calibrated on paragraphs held out of training. What passes is then compared with the
 family's notices, and counts only if it shares enough of their wording.
 
+A paragraph can hold several notices. Stretches that follow the wording of one are
+cut out and classified by themselves; of stretches that overlap, the one that follows
+its notice furthest counts.
+
 Paragraphs with no word pair of any notice are no notice whatever their other words,
 so only those with some are scored. All documents are read as a whole.
 
@@ -73,6 +77,34 @@ def _pairs(words: list[str]) -> set[tuple[str, str]]:
 
 _NOTICE_PAIRS = {family: [_pairs(_WORD.findall(n.lower())) for n in notices] for family, notices in NOTICES.items()}
 _ANY_PAIR = set().union(*(pairs for notices in _NOTICE_PAIRS.values() for pairs in notices))
+_NOTICE_WORDS = [_WORD.findall(n.lower()) for notices in NOTICES.values() for n in notices]
+_PLACES: dict[tuple[str, str], list[tuple[int, int]]] = {}  # notices with a word pair, and where
+for _notice, _words in enumerate(_NOTICE_WORDS):
+    for _at, _pair in enumerate(zip(_words, _words[1:])):
+        _PLACES.setdefault(_pair, []).append((_notice, _at))
+
+
+def stretches(words: list[str]) -> list[tuple[int, int]]:
+    """From which word to which each notice in a paragraph runs."""
+    met: dict[int, list[tuple[int, int, int]]] = {}
+    for at, pair in enumerate(zip(words, words[1:])):
+        for notice, place in _PLACES.get(pair, ()):
+            met.setdefault(notice, []).append((at - place, at, place))
+    found = []
+    for notice, pairs in met.items():
+        size, group = len(_NOTICE_WORDS[notice]) - 1, []
+        for pair in [*sorted(pairs), None]:
+            if group and (pair is None or pair[0] - group[0][0] > max(1, size // 5)):  # words may be lost or added
+                if (alike := len({place for _, _, place in group})) >= LIKENESS * size:
+                    found.append((-alike, min(at for _, at, _ in group), max(at for _, at, _ in group) + 2))
+                group = []
+            group.append(pair)
+    taken, apart = set(), []
+    for _, start, end in sorted(found):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            apart.append((start, end))
+    return sorted(apart)
 
 
 def likeness(words: list[str], family: str) -> float:
@@ -99,13 +131,23 @@ class Model:
             words = _WORD.findall(line.lower())
             if _ANY_PAIR.isdisjoint(zip(words, words[1:])):
                 continue
-            p = self.probabilities(words)
-            best = int(p[:UNKNOWN].argmax())
-            alike = likeness(words, FAMILIES[best])
-            if p[best] >= self.least and alike >= LIKENESS:
-                found.append((at, FAMILIES[best], float(p[best]), alike, line))
+            whole = self._notice(words)
+            signs = list(_WORD.finditer(line))
+            words = [s[0].lower() for s in signs]
+            parts = [(*notice, line[signs[start].start():signs[end - 1].end()])
+                     for start, end in stretches(words) if (notice := self._notice(words[start:end]))]
+            if whole and len(parts) < 2:
+                parts = [(*whole, line)]
+            found += [(at, *part) for part in parts]
         return found
 
+    def _notice(self, words: list[str]) -> tuple[str, float, float] | None:
+        """Family, probability and likeness, if the words are a notice."""
+        p = self.probabilities(words)
+        best = int(p[:UNKNOWN].argmax())
+        alike = likeness(words, FAMILIES[best])
+        return (FAMILIES[best], float(p[best]), alike) if p[best] >= self.least and alike >= LIKENESS else None
+
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -167,5 +209,6 @@ def _scan(model: Model, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 def notices(docs: DataFrame) -> DataFrame:
     """One row per notice: doc_id, paragraph (its line, from 0), family, probability,
-    likeness (to the family's usual notices) and text."""
+    likeness (to the family's usual notices) and text: the line, or the part of it that
+    is the notice if the line holds several or much else."""
     return docs.select("doc_id", "text").mapInPandas(partial(_scan, fit(docs)), FOUND)

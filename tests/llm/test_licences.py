@@ -10,3 +10,18 @@ def test_lines_are_drawn_from_all_of_the_alphabet(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"{i:03} first\n{i:03} second") for i in range(500)], "doc_id long, text string")
     lines = licences.sample_lines(docs)
     assert len(lines) == 50 and sum(line >= "250" for line in lines) > 10
+
+
+def test_every_notice_on_a_line_is_found():
+    """Made-up documents with notices."""
+    other = [f"the {a} house under the {b} hill is open to the public" for a in ("old", "red", "wide") for b in ("green", "low", "far")]
+    model = licences.train(other * 5)
+    long = " ".join(other * 4)
+    texts = {"Licensed under the MIT License or the Apache License, Version 2.0.": ["mit", "apache-2.0"],
+             "Licensed under CC BY-NC 4.0. Licensed under CC BY-NC 4.0.": ["cc-by-nc"] * 2,
+             f"{long} Released under the MIT License. {long} Licensed under CC BY 4.0. {long}": ["mit", "cc-by"],
+             "This work is licensed under the GNU General Public License, version 3.": ["gpl-3.0"],
+             "Released under the BSD License.": ["bsd"], long: []}
+    assert {t: [family for _, family, *_ in model.notices(t)] for t in texts} == texts
+    for notices in licences.NOTICES.values():
+        assert all(len(model.notices(n)) == 1 for n in notices)
