@@ -4,12 +4,16 @@ The letters that a disguised word may stand for form a lattice: a sign can be on
 the letters it looks like, a separator can be nothing, and a repeated letter can be
 one letter. Viterbi decoding finds the path with the least cost under the channel
 and a character trigram model. Words without such signs stand for themselves.
+
+Pieces of spaced-out words form a lattice of their own, in which each space is the end
+of a word or nothing. Letters alone can't tell "a idiot" from "ai diot", so what is
+known of whole words counts in it too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,6 +25,9 @@ LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "*": "abcdefghijklmnopqrstuvwxyz"}
 SEPARATORS = ".-_*~'"
 SIGN_COST, SKIP_COST, REPEAT_COST, DOUBLE_COST = 1.0, 0.2, 0.2, 1.5
+JOIN_COST = 0.5  # of a space that is nothing
+LONE_COST = 4.0  # of signs without a letter that are a word
+LONGEST = 40  # signs of a word that was spaced out
 
 _SIGNS = re.escape("".join(LOOKS_LIKE) + SEPARATORS)
 # A sign within a word, or a letter three times in a row.
@@ -81,3 +88,36 @@ def restore(word: str, costs: np.ndarray) -> str:
                     reached[to] = (total, letters + letter)
         paths = reached
     return min((cost + costs[a, b, 0], letters) for (a, b), (cost, letters) in paths.items())[1]
+
+
+def _spelled(word: str, costs: np.ndarray) -> float:
+    """The cost of a restored word's letters and its end."""
+    a = b = total = 0
+    for c in [*map(_number, word), 0]:
+        total += costs[a, b, c]
+        a, b = b, c
+    return total
+
+
+def join_pieces(pieces: Sequence[str], costs: np.ndarray, weight: Callable[[str], float]) -> list[str]:
+    """The words, still disguised, that lower-case pieces in a row make up. ``weight``
+    is what speaks for a word besides its letters."""
+    price: dict[str, float] = {}
+    best = [(0.0, 0)]  # cost up to each piece, and where the last word begins
+    for end in range(1, len(pieces) + 1):
+        word, ways = "", []
+        for start in range(end - 1, -1, -1):
+            word = pieces[start] + word
+            if len(word) > LONGEST and start < end - 1:
+                break
+            if word not in price:
+                letters = restore(word, costs)
+                price[word] = (_spelled(letters, costs) if letters else LONE_COST) - weight(word)
+            ways.append((best[start][0] + price[word] + JOIN_COST * (end - 1 - start), start))
+        best.append(min(ways))
+    words, end = [], len(pieces)
+    while end:
+        start = best[end][1]
+        words.append("".join(pieces[start:end]))
+        end = start
+    return words[::-1]

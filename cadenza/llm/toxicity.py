@@ -31,6 +31,7 @@ LEAST_TEXTS = 4  # toxic texts that an entry must be in
 LEAST_WEIGHT = 2.5  # log odds of an entry
 BEGINNINGS = range(3, 9)  # letters
 CACHED_WORDS = 300_000
+PIECE = 3  # most signs of a piece of a spaced-out word
 
 
 def entries(word: str) -> list[str]:
@@ -38,23 +39,14 @@ def entries(word: str) -> list[str]:
     return [word[:n] for n in BEGINNINGS if n < len(word)] + [f"{word}."] if len(word) > 2 else []
 
 
-def split_words(text: str | None) -> list[str]:
-    """Lower-case words; three or more single signs in a row are one word."""
-    words = (text or "").lower().split()
-    single = np.fromiter(map(len, words), np.int64, len(words)) == 1
-    if single.sum() < 3:
-        return words
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], single, [0]))))
-    for start, end in reversed([(a, b) for a, b in zip(edges[::2], edges[1::2]) if b - a > 2]):
-        words[start:end] = ["".join(words[start:end])]
-    return words
-
-
 class WordWeights(dict):
     """The weight of each word: that of its strongest entry, or 0."""
 
     def __init__(self, lexicon: dict[str, float], costs: np.ndarray):
         self.lexicon, self.costs = lexicon, costs
+        self.beginnings = {e[:n] for e in lexicon for n in range(1, len(e) + 1)}
+        self.opening: dict[tuple[str, str], bool] = {}
+        self.joined: dict[tuple[str, ...], list[str]] = {}  # of short rows of pieces, which repeat
 
     def __missing__(self, word: str) -> float:
         if len(self) >= CACHED_WORDS:
@@ -63,8 +55,45 @@ class WordWeights(dict):
         weight = self[word] = max((self.lexicon.get(e, 0.0) for e in known), default=0.0)
         return weight
 
+    def _opens(self, left: str, right: str) -> bool:
+        """Whether a spaced-out word may begin with two pieces: they are single signs,
+        hold digits, or begin an entry."""
+        both = noisy_channel.TRAILING.sub("", left) + noisy_channel.TRAILING.sub("", right)
+        return len(left) == len(right) == 1 or not both.isalpha() or both in self.beginnings or any(e in self.lexicon for e in entries(both))
+
+    def _joined(self, pieces: tuple[str, ...]) -> list[str]:
+        if (words := self.joined.get(pieces)) is None:
+            words = noisy_channel.join_pieces(pieces, self.costs, self.__getitem__)
+            if len(pieces) <= 8:
+                if len(self.joined) >= CACHED_WORDS:
+                    self.joined.clear()
+                self.joined[pieces] = words
+        return words
+
+    def words(self, text: str | None) -> list[str]:
+        """Lower-case words; those that were spaced out are whole again."""
+        words = (text or "").lower().split()
+        short = np.fromiter(map(len, words), np.int64, len(words)) <= PIECE
+        spaced = set()
+        for at in np.flatnonzero(short[:-1] & short[1:]).tolist():
+            pair = words[at], words[at + 1]
+            if (opens := self.opening.get(pair)) is None:
+                if len(self.opening) >= CACHED_WORDS:
+                    self.opening.clear()
+                opens = self.opening[pair] = self._opens(*pair)
+            if opens:
+                spaced.add(at)
+        if not spaced:
+            return words
+        edges = np.flatnonzero(np.diff(np.concatenate(([0], short, [0])))).tolist()
+        for start, end in reversed(list(zip(edges[::2], edges[1::2]))):
+            first = next((at for at in range(start, end) if at in spaced), None)
+            if first is not None:
+                words[first:end] = self._joined(tuple(words[first:end]))
+        return words
+
     def findings(self, text: str | None) -> list[float]:
-        words = split_words(text)
+        words = self.words(text)
         weights = np.fromiter(map(self.__getitem__, words), float, len(words))
         hits = weights[weights > 0]
         return [len(hits), hits.max(initial=0), hits.sum(), len(hits) / max(len(words), 1), np.log1p(len(words))]
@@ -83,10 +112,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     texts = stage(labelled_texts(docs, labels, SAMPLE), "toxicity-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordWeights({}, costs)
         for batch in batches:
             found = Counter(), Counter()
             for text, label in zip(batch["text"], batch["label"]):
-                words = {noisy_channel.restore(w, costs) for w in set(split_words(text))}
+                words = {noisy_channel.restore(w, costs) for w in set(known.words(text))}
                 found[label].update({e for w in words for e in entries(w)})
             rows = [(entry, label, n) for label in (0, 1) for entry, n in found[label].items()]
             yield pd.DataFrame(rows, columns=["entry", "label", "n"])

@@ -75,7 +75,19 @@ def test_disguised_words_are_restored(spark):
     costs = noisy_channel.letter_costs(docs)
     for disguised, word in {"1d10t": "idiot", "m0r0n": "moron", "i.d.i.o.t": "idiot", "idiooooot": "idiot", "cl0wn!!": "clown", "$tupid": "stupid", "house": "house"}.items():
         assert noisy_channel.restore(disguised, costs) == word
-    assert toxicity.split_words("you i d i o t !") [1] == "idiot!"
+
+
+def test_spaced_out_words_are_joined(spark):
+    """Made-up insults."""
+    rng = random.Random(1)
+    known = "you are a idiot y the said that it is in town of house stupid people".split()
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(known, k=60))) for i in range(50)], "doc_id long, text string")
+    costs = noisy_channel.letter_costs(docs)
+    words = toxicity.WordWeights({"idiot.": 4.0, "stupi": 4.0}, costs)
+    for spaced, restored in {"you i d i o t !": "you idiot", "you are a i d i o t": "you are a idiot", "y i d i o t": "y idiot", "the id iot said": "the idiot said",
+                             "s t u p i d i d i o t": "stupid idiot", "you 1 d 1 0 t": "you idiot", "it is in the town": "it is in the town"}.items():
+        assert " ".join(noisy_channel.restore(w, costs) for w in words.words(spaced)).strip() == restored
+    assert words.findings("s t u p i d i d i o t")[0] == 2
 
 
 def test_licence_notices(spark, folder):
