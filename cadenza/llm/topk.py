@@ -37,11 +37,12 @@ NONE = -(2**62)  # below any score
 SCORES = "query_id long, vec_id long, score long"
 
 
-def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
-    """vec_id and vector: each component x as floor(scale * x), for sound vectors."""
+def whole_vectors(rows: DataFrame, scale: int, *keep: str) -> DataFrame:
+    """vec_id, vector (each component x as floor(scale * x)) and the columns ``keep``, for
+    sound vectors."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).select("vec_id", vector.alias("vector"))
+    return rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & sound).select("vec_id", vector.alias("vector"), *keep)
 
 
 def leaves(vectors: np.ndarray) -> list[np.ndarray]:
