@@ -57,6 +57,12 @@ def nfc_lower(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t).lower())
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def nfc_lower_each(lists: pd.Series) -> pd.Series:
+    """:func:`nfc_lower` for every text of an array without NULLs."""
+    return lists.map(lambda texts: None if texts is None else [unicodedata.normalize("NFC", t).lower() for t in texts])
+
+
 def utc_instant(c: Column | str) -> Column:
     """A zone-less timestamp read as UTC, as an instant (TIMESTAMP).
 

@@ -256,3 +256,50 @@ SELECT CAST(row_number() OVER (ORDER BY requests DESC, track_id) AS INTEGER) AS
 FROM (SELECT track_id, min(track_name) AS track_name, count(*) AS requests FROM resolved
       WHERE found GROUP BY track_id)
 ORDER BY requests DESC, track_id LIMIT 50"""
+
+_FEATURES = ["duration_ms", "danceability", "energy", "loudness", "speechiness", "acousticness",
+             "instrumentalness", "liveness", "valence", "tempo"]
+
+
+def _correlations(scope: str, genre: str, group: str) -> str:
+    return " UNION ALL ".join(f"""
+SELECT '{scope}' AS scope, {genre} AS track_genre, '{c}' AS feature, count(*) FILTER (WHERE popularity + {c} IS NOT NULL) AS n,
+       CASE WHEN min({c}) FILTER (WHERE popularity IS NOT NULL) < max({c}) FILTER (WHERE popularity IS NOT NULL)
+             AND min(popularity) FILTER (WHERE {c} IS NOT NULL) < max(popularity) FILTER (WHERE {c} IS NOT NULL)
+            THEN corr(popularity, {c}) END AS correlation
+FROM typed {group}""" for c in _FEATURES)
+
+
+POPULARITY_CORRELATIONS = (_WITH + _correlations("catalogue", "NULL::VARCHAR", "HAVING count(*) > 0") + " UNION ALL "
+                           + _correlations("genre", "track_genre", "GROUP BY track_genre"))
+
+RECORDING_GROUPS = _WITH + """
+, tracks AS (
+  SELECT track_id, min(track_name) AS name, min(artists) AS artists, min(duration_ms) AS duration_ms
+  FROM typed GROUP BY track_id)
+, keyed AS (
+  SELECT track_id, duration_ms, lower(nfc_normalize(name)) AS name,
+         list_sort(list_distinct(list_transform(list_filter(string_split(artists, ';'), lambda a: a <> ''),
+                                                lambda a: lower(nfc_normalize(a))))) AS credits
+  FROM tracks)
+, marked AS (
+  SELECT *, CASE WHEN duration_ms - lag(duration_ms) OVER w <= 2000 THEN 0 ELSE 1 END AS starts FROM keyed
+  WHERE name IS NOT NULL AND len(credits) > 0 AND duration_ms IS NOT NULL
+  WINDOW w AS (PARTITION BY name, credits ORDER BY duration_ms, track_id))
+, runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY name, credits ORDER BY duration_ms, track_id) AS run FROM marked)
+SELECT track_id, min(track_id) OVER w AS recording_id, count(*) OVER w AS tracks
+FROM runs WINDOW w AS (PARTITION BY name, credits, run)
+UNION ALL
+SELECT track_id, track_id, 1 FROM keyed WHERE track_id NOT IN (SELECT track_id FROM runs)"""
+
+SEARCH_DEMAND_SPIKES = f"""
+WITH counted AS (
+  SELECT lower(nfc_normalize(regexp_replace(term, '^{_SPACE}+|{_SPACE}+$', '', 'g'))) AS term,
+         date_trunc('hour', requested_at) AS hour_start, count(DISTINCT request_id) AS requests
+  FROM lookup_requests GROUP BY 1, 2)
+, based AS (
+  SELECT *, (SELECT coalesce(sum(o.requests), 0) FROM counted o WHERE o.term = c.term
+             AND o.hour_start >= c.hour_start - INTERVAL 168 HOUR AND o.hour_start < c.hour_start) / 168.0::DOUBLE AS baseline
+  FROM counted c WHERE term <> '')
+SELECT term, hour_start, requests, baseline, requests >= 3 AND requests > 5 * baseline AS is_spike FROM based"""

@@ -8,11 +8,15 @@ back, so the caller sees exactly what was stored.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.casts import to_typed
-from cadenza.operators import approx, lookup, merge, ml, quality, reports, tiers
+from cadenza.functions.text import utc_instant
+from cadenza.operators import (approx, demand, history, lookup, merge, ml, network, quality, recordings, relations,
+                               reports, suggest, tiers, word_search)
 from cadenza.plans import report_sql
 from cadenza.schema import TRACK_COLUMNS, TYPED_SCHEMA
 from cadenza.sources import feed, sinks, storage
@@ -20,9 +24,9 @@ from cadenza.sources.tables import read_parquet, read_raw_tracks, read_typed_tra
 from cadenza.streaming import feed_stream, lookup_stream
 
 CATALOG_TABLE = "tracks"
-FEED_TABLE = "feed_tracks"
 FILE_QUARANTINE_TABLE = "tracks_quarantine"
 QUARANTINE_TABLE = "feed_quarantine"
+HISTORY_TABLE = "tracks_history"
 MERGED_TABLE = "tracks_merged"
 STAT_TABLE = "stat"
 
@@ -47,6 +51,16 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, "lookup_requests"))
 
 
+def _stored(spark: SparkSession) -> Callable[[DataFrame, str], DataFrame]:
+    """Writes a step of a job to a folder of this run on shared storage and rereads it."""
+    root = storage.state_path(spark, "steps", uuid.uuid4().hex)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+    return store
+
+
 def _table_location(spark: SparkSession, name: str) -> str:
     return storage.output_path(spark, "tables", name)
 
@@ -70,17 +84,12 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return feed.raw_records(feed_lines(spark, folder))
 
 
-def _ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the feed once; store valid records and the quarantine as tables."""
-    parsed = feed.data_lines(feed_lines(spark, folder)).persist()
-    try:
-        valid = sinks.write_table(feed.typed_records(parsed), FEED_TABLE,
-                                  _table_location(spark, FEED_TABLE))
-        bad = sinks.write_table(feed.quarantine_rows(parsed), QUARANTINE_TABLE,
-                                _table_location(spark, QUARANTINE_TABLE))
-    finally:
-        parsed.unpersist()
-    return valid, bad
+def _parsed_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed data lines of the latest deliveries, stored so that several results
+    can be taken from one parse, also after an executor is lost."""
+    path = storage.output_path(spark, "stages", "feed_lines")
+    feed.data_lines(feed_lines(spark, folder)).drop("line").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -97,9 +106,13 @@ def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def catalog_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate and type the CSV drops into the feed catalogue table."""
-    valid, _ = _ingest(spark, folder)
-    return valid
+    """Validate and type the CSV drops and store them as the catalogue table, replacing it.
+
+    Invalid lines are stored in the quarantine table.
+    """
+    parsed = _parsed_feed(spark, folder)
+    sinks.write_table(feed.quarantine_rows(parsed), QUARANTINE_TABLE, _table_location(spark, QUARANTINE_TABLE))
+    return sinks.write_table(feed.typed_records(parsed), CATALOG_TABLE, _table_location(spark, CATALOG_TABLE))
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,11 +143,10 @@ def feed_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     function of its inputs written with overwrite, so a rerun after a stop
     gives the same table and applies every delivery once.
     """
-    lines = feed_lines(spark, folder)
-    sinks.write_table(feed.quarantine(lines), QUARANTINE_TABLE,
+    parsed = _parsed_feed(spark, folder)
+    sinks.write_table(feed.quarantine_rows(parsed), QUARANTINE_TABLE,
                       _table_location(spark, QUARANTINE_TABLE))
-    merged = merge.upsert(typed_tracks(spark, folder),
-                          feed.valid_records(lines, keep=["landed_at"]))
+    merged = merge.upsert(typed_tracks(spark, folder), feed.typed_records(parsed, keep=["landed_at"]))
     return sinks.write_table(merged, MERGED_TABLE, _table_location(spark, MERGED_TABLE))
 
 
@@ -146,8 +158,44 @@ def feed_popularity_changes(spark: SparkSession, folder: str) -> DataFrame:
     return merge.popularity_changes(typed_tracks(spark, folder), _feed_records(spark, folder))
 
 
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history table, replacing it; its times have no zone and mean UTC."""
+    found = history.versions(typed_tracks(spark, folder), _feed_records(spark, folder))
+    return sinks.write_table(found, HISTORY_TABLE, _table_location(spark, HISTORY_TABLE))
+
+
+def catalog_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every listing, with its period of validity."""
+    times = {c: utc_instant(c) for c in ("valid_from", "valid_to")}
+    return _history(spark, folder).withColumns(times)
+
+
+def lookup_results_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """What each logged search found in the catalogue of its own time."""
+    found = history.results_as_of(requests(spark, folder), _history(spark, folder))
+    return found.withColumns({c: utc_instant(c) for c in ("requested_at", "valid_from")})
+
+
+def genre_popularity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean popularity per genre at the end of each month."""
+    return history.genre_timeline(_history(spark, folder))
+
+
+def recording_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return recordings.recording_groups(typed_tracks(spark, folder))
+
+
 # ---------------------------------------------------------------- reports
 
+def popularity_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return relations.popularity_correlations(typed_tracks(spark, folder))
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's delivered feature values are from those of the dump."""
+    return relations.feature_drift(typed_tracks(spark, folder), _feed_records(spark, folder))
+
+
 def genre_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.genre_popularity(typed_tracks(spark, folder))
 
@@ -299,6 +347,11 @@ def artist_track_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.artist_track_counts(typed_tracks(spark, folder))
 
 
+def artist_network_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """How many partners each artist has, and their standing in the network of credits."""
+    return network.artist_rank(typed_tracks(spark, folder), _stored(spark))
+
+
 def track_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.name_collisions(typed_tracks(spark, folder))
 
@@ -364,6 +417,23 @@ def search_terms_normalised_match(spark: SparkSession, folder: str) -> DataFrame
     return lookup.loose_matches(_resolved(spark, folder), typed_tracks(spark, folder))
 
 
+def search_term_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The most similar track name for every search term that found nothing."""
+    return suggest.suggestions(requests(spark, folder), typed_tracks(spark, folder))
+
+
+def search_demand_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a term was asked for, and whether far more than in the week before."""
+    hour_start = F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start")
+    return demand.demand_spikes(requests(spark, folder)).select("term", hour_start, "requests", "baseline", "is_spike")
+
+
+def track_word_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best tracks that hold all words of each search term."""
+    index = _stored(spark)(word_search.word_index(typed_tracks(spark, folder)), "word_index")
+    return word_search.best_matches(requests(spark, folder), index)
+
+
 # ---------------------------------------------------------------- approximate statistics
 
 def genre_popularity_median_approx(spark: SparkSession, folder: str) -> DataFrame:

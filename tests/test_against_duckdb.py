@@ -60,6 +60,9 @@ CASES = {
     "search_terms_normalised_match": (jobs.search_terms_normalised_match, sql.LOOSE_NAME_MATCHES),
     "unmatched_search_terms": (jobs.unmatched_search_terms, sql.TOP_UNMATCHED_TERMS),
     "top_requested_tracks": (jobs.top_requested_tracks, sql.TOP_REQUESTED_TRACKS),
+    "popularity_correlations": (jobs.popularity_correlations, sql.POPULARITY_CORRELATIONS),
+    "recording_groups": (jobs.recording_groups, sql.RECORDING_GROUPS),
+    "search_demand_spikes": (jobs.search_demand_spikes, sql.SEARCH_DEMAND_SPIKES),
 }
 
 
