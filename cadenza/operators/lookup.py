@@ -66,23 +66,37 @@ def clean_requests(requests: DataFrame) -> DataFrame:
         "request_id", "term", clean_term("term").alias("clean_term"))
 
 
+def _asked(requests: DataFrame, keep: list[str] | None) -> DataFrame:
+    return distinct_requests(requests).select("request_id", "term", *(keep or []), clean_term("term").alias("clean_term"))
+
+
 def resolve_requests(requests: DataFrame, tracks: DataFrame,
                      keep: list[str] | None = None) -> DataFrame:
     """Every distinct request with found and the 20 columns of its track.
 
-    ``keep`` names request columns to carry along (e.g. requested_at).
+    ``keep`` names request columns to carry along (e.g. requested_at). Only tracks
+    with a requested name are ranked.
     """
-    served = first_per_name(tracks).withColumn("_found", F.lit(True))
-    reqs = distinct_requests(requests).select(
-        "request_id", "term", *(keep or []), clean_term("term").alias("clean_term"))
-    joined = reqs.join(served, (reqs["clean_term"] == served["track_name"]) &
-                       (reqs["clean_term"] != ""), "left")
+    reqs = _asked(requests, keep)
+    wanted = requests.select(clean_term("term").alias("track_name")).filter("track_name <> ''").distinct()
+    served = first_per_name(tracks.join(wanted, "track_name", "left_semi")).withColumn("_found", F.lit(True))
+    joined = reqs.join(served, reqs["clean_term"] == served["track_name"], "left")
     return joined.select(
         "request_id", "term", *(keep or []), "clean_term",
         F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
         *[served[c] for c in TRACK_COLUMNS])
 
 
+def found_requests(requests: DataFrame, tracks: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every distinct request with clean_term and whether it names a track.
+
+    This reads only the names of the catalogue.
+    """
+    names = tracks.select(F.col("track_name").alias("_name")).filter("_name <> ''").distinct()
+    return (_asked(requests, keep).join(names, F.col("clean_term") == F.col("_name"), "left")
+            .withColumn("found", F.col("_name").isNotNull()).drop("_name"))
+
+
 def lookup_tracks(requests: DataFrame, tracks: DataFrame) -> DataFrame:
     """request_id, term, found and the track columns (NULL when not found)."""
     return resolve_requests(requests, tracks).drop("clean_term")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.text import clean_term
 from cadenza.schema import TRACK_COLUMNS
 
 KEY = ["track_id", "track_genre"]
@@ -61,6 +62,30 @@ def upsert(dump: DataFrame, records: DataFrame) -> DataFrame:
     return winners.select(*TRACK_COLUMNS, F.col("source_file").alias("source"))
 
 
+def _labels(genre: Column) -> Column:
+    """A genre without surrounding white space, in lower case; NULL if nothing is left."""
+    label = F.lower(clean_term(genre))
+    return F.when(label != "", label)
+
+
+def track_master(dump: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per track_id. Each value is the first that is not NULL: in the newest feed
+    record, then in older ones, then in the dump. ``genres`` lists all labels of the track.
+
+    Exact repeats are dropped before rows are ranked, so a track that is listed very often
+    has one row for each different listing.
+    """
+    none = {"landed_at": "timestamp_ntz", "source_file": "string", "line_no": "bigint"}
+    old = dump.select(*TRACK_COLUMNS, *(F.lit(None).cast(kind).alias(c) for c, kind in none.items()))
+    fed = records.select(*TRACK_COLUMNS, *(F.col(c).cast(kind).alias(c) for c, kind in none.items()))
+    rows = old.unionByName(fed).filter("track_id is not null")
+    newest = Window.partitionBy("track_id").orderBy(F.col("landed_at").desc_nulls_last(), F.col("source_file").desc(), F.col("line_no").desc(), *_dump_order())
+    placed = rows.distinct().withColumn("_place", F.row_number().over(newest))
+    repaired = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_place"))).alias(c) for c in TRACK_COLUMNS[1:-1]]
+    genres = F.array_sort(F.collect_set(_labels(F.col("track_genre")))).alias("genres")
+    return placed.groupBy("track_id").agg(*repaired, genres)
+
+
 def _pair(dump: DataFrame, records: DataFrame, how: str) -> DataFrame:
     feed = feed_latest(records).alias("f")
     old = dump_first(dump).alias("d")

@@ -27,6 +27,7 @@ CATALOG_TABLE = "tracks"
 FILE_QUARANTINE_TABLE = "tracks_quarantine"
 QUARANTINE_TABLE = "feed_quarantine"
 HISTORY_TABLE = "tracks_history"
+MASTER_TABLE = "tracks_master"
 MERGED_TABLE = "tracks_merged"
 STAT_TABLE = "stat"
 
@@ -176,6 +177,12 @@ def lookup_results_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumns({c: utc_instant(c) for c in ("requested_at", "valid_from")})
 
 
+def track_master_build(spark: SparkSession, folder: str) -> DataFrame:
+    """One repaired row per track, stored as the track master table, replacing it."""
+    found = merge.track_master(typed_tracks(spark, folder), _feed_records(spark, folder))
+    return sinks.write_table(found, MASTER_TABLE, _table_location(spark, MASTER_TABLE))
+
+
 def genre_popularity_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Mean popularity per genre at the end of each month."""
     return history.genre_timeline(_history(spark, folder))
@@ -292,10 +299,15 @@ def popularity_tier_labels(spark: SparkSession, folder: str) -> DataFrame:
     return tiers.label_tiers(typed_tracks(spark, folder))
 
 
+def _tiered(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue with tiers, typed once and stored, so that each tier is a pushed-down filter."""
+    return _stored(spark)(tiers.tiered_rows(typed_tracks(spark, folder)), "tiers")
+
+
 def popularity_tier_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each tier as a headed CSV folder; return the rows read back, labelled."""
     out = storage.output_path(spark, "exports", "tiers")
-    paths = sinks.write_tiers_csv(tiers.tiered_rows(typed_tracks(spark, folder)), out)
+    paths = sinks.write_tiers_csv(_tiered(spark, folder), out)
     parts = [sinks.read_csv_back(spark, path, TYPED_SCHEMA).withColumn("tier", F.lit(t))
              for t, path in paths.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -303,7 +315,7 @@ def popularity_tier_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def popularity_tier_table_export(spark: SparkSession, folder: str) -> DataFrame:
     """Store each tier as its own table; return the tables' rows, labelled."""
-    names = sinks.write_tier_tables(tiers.tiered_rows(typed_tracks(spark, folder)),
+    names = sinks.write_tier_tables(_tiered(spark, folder),
                                     storage.output_path(spark, "tables"))
     parts = [spark.table(name).withColumn("tier", F.lit(t)) for t, name in names.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -397,8 +409,8 @@ def track_lookup_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
-    return lookup.resolve_requests(requests(spark, folder), typed_tracks(spark, folder),
-                                   keep=["requested_at"])
+    return lookup.found_requests(requests(spark, folder), typed_tracks(spark, folder),
+                                 keep=["requested_at"])
 
 
 def lookup_daily_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
