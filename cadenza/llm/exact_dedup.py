@@ -2,7 +2,7 @@
 
 The index is a catalog table bucketed and sorted by digest. A new batch is cut
 down to one row per digest, matched with the index by a sort-merge anti-join
-(the index side is neither shuffled nor sorted again), and what is new is
+(the index side isn't shuffled again), and what is new is
 appended. An index of a whole corpus thus takes each delivery at the cost of
 shuffling the delivery's digests only.
 
@@ -14,6 +14,8 @@ empty batch appends nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from cadenza.llm.staging import attach, stage
 
 # ASCII white space, which texts are compared without.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+DELIVERIES = 3  # parts in which a whole corpus goes through an index
 
 
 def digests(docs: DataFrame) -> DataFrame:
@@ -66,3 +69,28 @@ def deduplicate(docs: DataFrame, table: str) -> DataFrame:
     append_new(prints, table)
     return (attach(prints, docs.sparkSession.table(table), "digest")
             .select("doc_id", "keep_id", "copies", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"))
+
+
+def deduplicate_corpus(docs: DataFrame) -> DataFrame:
+    """As :func:`deduplicate`, for a corpus without an index: of all its equal texts the
+    longest stays, then the one with the smallest id, and copies counts all of them.
+
+    The texts are delivered to an index of this run, the longest first, so the first
+    owner of a digest is the right one, and each delivery brings only what is new. The
+    index is dropped at the end.
+    """
+    spark, table = docs.sparkSession, f"digest_index_{uuid.uuid4().hex}"
+    prints = stage(digests(docs), "digests")
+    shares = [i / DELIVERIES for i in range(DELIVERIES - 1, 0, -1)]
+    shortest = [*(prints.agg(F.percentile_approx("n_chars", shares)).first()[0] or []), 0]
+    longest = None
+    for least in shortest:
+        part = F.col("n_chars") >= least
+        append_new(prints.where(part if longest is None else part & (F.col("n_chars") < longest)), table)
+        longest = least
+    copies = prints.groupBy("digest").agg(F.count("*").alias("copies"))
+    owners = spark.table(table).select("digest", "keep_id").join(copies, "digest")
+    found = stage(attach(prints, owners, "digest")
+                  .select("doc_id", "keep_id", "copies", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"), "owners")
+    spark.sql(f"DROP TABLE {table}")
+    return found

@@ -5,8 +5,6 @@ embedding)."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -26,9 +24,8 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents have equal texts, and which of each group stays. The run
-    builds a new digest index."""
-    found = exact_dedup.deduplicate(documents(spark, folder), f"digest_index_{uuid.uuid4().hex}")
+    """Which documents have equal texts, and which of each group stays."""
+    found = exact_dedup.deduplicate_corpus(documents(spark, folder))
     return found.select("doc_id", "keep_id", F.col("copies").alias("group_size"), "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
