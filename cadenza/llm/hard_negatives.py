@@ -98,7 +98,7 @@ class SortedLists:
                 first = np.lexsort((names, -old))[:k]
                 best[goal] = old[first], names[first]
                 going |= limit >= (old[first[-1]] if len(first) == k else least[goal])
-            if not going:
+            if not going or not unread.any():
                 break
         for goal, (scores, ids) in enumerate(best):
             yield from ((name, goal, i, score) for i, score in zip(ids.tolist(), scores.tolist()))
