@@ -51,7 +51,7 @@ def leaves(vectors: np.ndarray) -> list[np.ndarray]:
     todo, done = [np.arange(len(vectors))], []
     while todo:
         rows = todo.pop()
-        if len(rows) <= LEAF:
+        if len(rows) <= LEAF or not vectors.shape[1]:
             done.append(rows)
             continue
         part = vectors[rows]

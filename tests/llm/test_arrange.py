@@ -113,3 +113,9 @@ def test_empty_tables(spark):
     assert queries.mix_of(docs).count() == 0
     vectors = topk.whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"), 64)
     assert topk.top_k(vectors, vectors, 20).count() == 0
+
+
+def test_vectors_without_components():
+    ids, none = np.arange(300), np.zeros((300, 0), np.int64)
+    found = topk.search(ids[:1], none[:1], np.full(1, topk.NONE), ids, none, 3)
+    assert found["vec_id"].tolist() == [1, 2, 3] and set(found["score"]) == {0}
