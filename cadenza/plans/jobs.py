@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import utc_instant
-from cadenza.operators import (approx, demand, history, lookup, merge, ml, network, quality, recordings, relations,
-                               reports, suggest, tiers, word_search)
+from cadenza.operators import (approx, demand, history, lookup, merge, ml, nearest, network, quality, recordings,
+                               relations, reports, suggest, tiers, word_search)
 from cadenza.plans import report_sql
 from cadenza.schema import TRACK_COLUMNS, TYPED_SCHEMA
 from cadenza.sources import feed, sinks, storage
@@ -364,6 +364,11 @@ def artist_network_rank(spark: SparkSession, folder: str) -> DataFrame:
     return network.artist_rank(typed_tracks(spark, folder), _stored(spark))
 
 
+def nearest_tracks_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The five tracks most similar to each by audio profile."""
+    return nearest.similar_tracks(typed_tracks(spark, folder), _stored(spark))
+
+
 def track_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.name_collisions(typed_tracks(spark, folder))
 
