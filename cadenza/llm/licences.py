@@ -5,14 +5,16 @@ sparse word n-grams, with a class for each licence family and one for text that
 no notice. It is trained on the notices below, cut and varied at random, against
 paragraphs of the corpus itself. The probability that a notice must reach is
 calibrated on paragraphs held out of training. What passes is then compared with the
-family's notices, and counts only if it shares enough of their wording.
+family's notices, and counts only if it shares enough of their wording and has just the
+words that tell this licence from others like it. Licences that aren't listed are so left out.
 
 A paragraph can hold several notices. Stretches that follow the wording of one are
 cut out and classified by themselves; of stretches that overlap, the one that follows
 its notice furthest counts.
 
 Paragraphs with no word pair of any notice are no notice whatever their other words,
-so only those with some are scored. All documents are read as a whole.
+so only those with some are scored. All documents are read as a whole. Only to learn what
+other text looks like are lines cut, to their first 400 characters.
 
 Results in odd cases: a null or empty text has no notices. A notice that stands
 twice in a document is found twice. Repeated rows are documents of their own. An
@@ -44,17 +46,37 @@ NOTICES = {
     "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License.",
                 "SPDX-License-Identifier: GPL-3.0-only"],
-    "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License.", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or any later version.",
+                "SPDX-License-Identifier: GPL-2.0-only"],
+    "agpl-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License.",
+                 "SPDX-License-Identifier: AGPL-3.0-only"],
+    "lgpl": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+             "Licensed under the GNU Lesser General Public License.", "SPDX-License-Identifier: LGPL-2.1-only"],
     "bsd": ["Released under the BSD License.", "Licensed under the BSD 3-Clause License.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
             "SPDX-License-Identifier: BSD-3-Clause"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "epl-2.0": ["Licensed under the Eclipse Public License 2.0.",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+                "SPDX-License-Identifier: EPL-2.0"],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "cc0": ["To the extent possible under law, the author has waived all copyright and related rights to this work.", "Released under CC0 1.0, public domain."],
 }
+# Notices of licences that have no family here, to learn what isn't one.
+OTHER_NOTICES = ["Licensed under the Educational Community License, Version 2.0.", "Licensed under the European Union Public Licence, version 1.2.",
+                 "This document is licensed under the GNU Free Documentation License, version 1.3.", "This font is licensed under the SIL Open Font License, Version 1.1.",
+                 "Distributed under the Boost Software License, Version 1.0.", "Released under the Artistic License 2.0.", "Released under the zlib License."]
+# Words that tell licences of similar wording apart, and what they stand for.
+TELLING = {"apache": "apache", "mit": "mit", "bsd": "bsd", "general": "general", "gpl": "general", "affero": "affero", "agpl": "affero",
+           "lesser": "lesser", "lgpl": "lesser", "mozilla": "mozilla", "mpl": "mozilla", "eclipse": "eclipse", "epl": "eclipse",
+           "noncommercial": "nc", "nc": "nc", "sharealike": "sa", "sa": "sa", "noderivatives": "nd", "noderivs": "nd", "nd": "nd"}
 FAMILIES = sorted(NOTICES)
 UNKNOWN = len(FAMILIES)  # the class of other text
 SAMPLE = 2_000  # documents whose paragraphs are learned from
@@ -75,8 +97,15 @@ def _pairs(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
-_NOTICE_PAIRS = {family: [_pairs(_WORD.findall(n.lower())) for n in notices] for family, notices in NOTICES.items()}
-_ANY_PAIR = set().union(*(pairs for notices in _NOTICE_PAIRS.values() for pairs in notices))
+def _marks(words: list[str]) -> set[str]:
+    return {TELLING[w] for w in words if w in TELLING}
+
+
+# Of each family's notices: their word pairs and what tells them from others.
+_NOTICE_PAIRS = {family: [(_pairs(words), _marks(words)) for n in notices if (words := _WORD.findall(n.lower()))] for family, notices in NOTICES.items()}
+_FAMILY_MARKS = {family: set().union(*(marks for _, marks in notices)) for family, notices in _NOTICE_PAIRS.items()}
+_VERSIONS = {family: end[0] for family in NOTICES if (end := family.rpartition("-")[2])[0].isdigit()}
+_ANY_PAIR = set().union(*(pairs for notices in _NOTICE_PAIRS.values() for pairs, _ in notices))
 _NOTICE_WORDS = [_WORD.findall(n.lower()) for notices in NOTICES.values() for n in notices]
 _PLACES: dict[tuple[str, str], list[tuple[int, int]]] = {}  # notices with a word pair, and where
 for _notice, _words in enumerate(_NOTICE_WORDS):
@@ -109,9 +138,12 @@ def stretches(words: list[str]) -> list[tuple[int, int]]:
 
 def likeness(words: list[str], family: str) -> float:
     """The largest share of a notice's word pairs in the paragraph; for a paragraph
-    that is part of a longer notice, the share of its own pairs, if it has several."""
-    own = _pairs(words)
-    return max((len(own & pairs) / min(len(pairs), max(len(own), 4)) for pairs in _NOTICE_PAIRS[family]), default=0.0)
+    that is part of a longer notice, the share of its own pairs, if it has several. It is 0
+    if words that tell licences apart are missing or name another one, or another version."""
+    own, marks = _pairs(words), _marks(words)
+    if not marks <= _FAMILY_MARKS[family] or _VERSIONS.get(family) not in (None, next(filter(str.isdigit, words), None)):
+        return 0.0
+    return max((len(own & pairs) / min(len(pairs), max(len(own), 4)) for pairs, needed in _NOTICE_PAIRS[family] if needed <= marks), default=0.0)
 
 
 @dataclass
@@ -171,6 +203,7 @@ def train(paragraphs: list[str], rounds: int = 200) -> Model:
     filler = others or [[]]
     rows = [(_variant(w, filler[rng.integers(len(filler))], rng), c) for w, c in notices for _ in range(VARIANTS)]
     rows += [(w, UNKNOWN) for w in others]
+    rows += [(_variant(_WORD.findall(n.lower()), filler[rng.integers(len(filler))], rng), UNKNOWN) for n in OTHER_NOTICES for _ in range(VARIANTS // 4)]
     # Stretches of a notice's words out of order are no notice.
     rows += [(list(rng.permutation(w))[:4], UNKNOWN) for w, _ in notices for _ in range(VARIANTS // 4)]
     x = np.zeros((len(rows), len(vocabulary)), np.float32)
