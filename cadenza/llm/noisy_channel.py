@@ -13,6 +13,7 @@ known of whole words counts in it too.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 # Signs and the letters they stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g", "@": "a",
               "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "*": "abcdefghijklmnopqrstuvwxyz"}
+# Cyrillic and Greek letters and the Latin ones they look like.
+OTHER_SCRIPTS = str.maketrans("аеорсухіјѕһԁοανικ", "aeopcyxijshdoavik")
 SEPARATORS = ".-_*~'"
 SIGN_COST, SKIP_COST, REPEAT_COST, DOUBLE_COST = 1.0, 0.2, 0.2, 1.5
 JOIN_COST = 0.5  # of a space that is nothing
@@ -41,7 +44,8 @@ def _number(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
 
-_KIND = np.array([_number(c) if (c := chr(b).lower()).isalpha() else 0 for b in range(256)])
+# Of every code point of 16 bits; what lies beyond counts as the last of them.
+_KIND = np.array([_number(c) if (c := chr(b).lower()).isalpha() else 0 for b in range(1 << 16)])
 
 
 def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,7 +53,7 @@ def _trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 200):
             texts = " \n ".join(t for t in batch["text"].iloc[at:at + 200] if t)
-            kinds = _KIND[np.frombuffer(f" {texts} ".encode("latin-1", "replace"), np.uint8)]
+            kinds = _KIND[np.minimum(np.frombuffer(f" {texts} ".encode("utf-32-le", "replace"), np.uint32), len(_KIND) - 1)]
             counts += np.bincount((kinds[:-2] * SIZE + kinds[1:-1]) * SIZE + kinds[2:], minlength=SIZE**3)
     found = np.flatnonzero(counts)
     yield pd.DataFrame({"gram": found, "n": counts[found]})
@@ -90,6 +94,18 @@ def restore(word: str, costs: np.ndarray) -> str:
     return min((cost + costs[a, b, 0], letters) for (a, b), (cost, letters) in paths.items())[1]
 
 
+def other_readings(word: str) -> Iterator[str]:
+    """What a restored word may also stand for: a doubled letter can be one letter, and
+    among Latin letters accents and look-alikes of other scripts can be a disguise."""
+    if not word.isascii() and re.search("[a-z]", word):
+        plain = "".join(c for c in unicodedata.normalize("NFKD", word) if not unicodedata.combining(c)).translate(OTHER_SCRIPTS)
+        if plain.isascii():
+            yield plain
+    for at in range(1, len(word)):
+        if word[at] == word[at - 1]:
+            yield word[:at] + word[at + 1:]
+
+
 def _spelled(word: str, costs: np.ndarray) -> float:
     """The cost of a restored word's letters and its end."""
     a = b = total = 0

@@ -31,7 +31,7 @@ LEAST_TEXTS = 4  # toxic texts that an entry must be in
 LEAST_WEIGHT = 2.5  # log odds of an entry
 BEGINNINGS = range(3, 9)  # letters
 CACHED_WORDS = 300_000
-PIECE = 3  # most signs of a piece of a spaced-out word
+PIECE = 3  # most signs of a piece of a spaced-out word that isn't known as a whole
 
 
 def entries(word: str) -> list[str]:
@@ -52,7 +52,10 @@ class WordWeights(dict):
         if len(self) >= CACHED_WORDS:
             self.clear()
         known = entries(noisy_channel.restore(word, self.costs))
-        weight = self[word] = max((self.lexicon.get(e, 0.0) for e in known), default=0.0)
+        weight = max((self.lexicon.get(e, 0.0) for e in known), default=0.0)
+        if not weight and known:  # other readings count only as whole words
+            weight = max((self.lexicon.get(f"{w}.", 0.0) for w in noisy_channel.other_readings(known[-1][:-1])), default=0.0)
+        self[word] = weight
         return weight
 
     def _opens(self, left: str, right: str) -> bool:
@@ -61,6 +64,18 @@ class WordWeights(dict):
         both = noisy_channel.TRAILING.sub("", left) + noisy_channel.TRAILING.sub("", right)
         return len(left) == len(right) == 1 or not both.isalpha() or both in self.beginnings or any(e in self.lexicon for e in entries(both))
 
+    def _whole(self, words: list[str]) -> list[tuple[int, int]]:
+        """Where pieces of any length make up a word that the lexicon knows as a whole."""
+        found = []
+        for at in [at for at, word in enumerate(words) if word in self.beginnings]:
+            both, end = words[at], at + 1
+            while end < len(words) and both in self.beginnings:
+                both += words[end]
+                end += 1
+                if f"{noisy_channel.TRAILING.sub('', both)}." in self.lexicon and (not found or found[-1][1] <= at):
+                    found.append((at, end))
+        return found
+
     def _joined(self, pieces: tuple[str, ...]) -> list[str]:
         if (words := self.joined.get(pieces)) is None:
             words = noisy_channel.join_pieces(pieces, self.costs, self.__getitem__)
@@ -73,6 +88,8 @@ class WordWeights(dict):
     def words(self, text: str | None) -> list[str]:
         """Lower-case words; those that were spaced out are whole again."""
         words = (text or "").lower().split()
+        for start, end in reversed(self._whole(words)):
+            words[start:end] = self._joined(tuple(words[start:end]))
         short = np.fromiter(map(len, words), np.int64, len(words)) <= PIECE
         spaced = set()
         for at in np.flatnonzero(short[:-1] & short[1:]).tolist():

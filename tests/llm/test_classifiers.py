@@ -100,3 +100,19 @@ def test_licence_notices(spark, folder):
     found = licences.notices(docs.unionByName(added)).where("doc_id < 0").orderBy("doc_id", "paragraph").collect()
     assert {i: [r.family for r in found if r.doc_id == -i] for i in texts} == {i: families for i, (_, families) in texts.items()}
     assert licences.notices(added.limit(0)).count() == 0
+
+
+def test_other_disguises_of_known_words(spark):
+    """Made-up texts: insults cut into longer pieces, with a letter doubled, accents or letters of other scripts."""
+    docs = spark.createDataFrame([(i, "the idiot said that stupid people are in the moron house of the town") for i in range(50)], "doc_id long, text string")
+    words = toxicity.WordWeights({"idiot.": 4.0, "stupid.": 4.0, "moron.": 4.0}, noisy_channel.letter_costs(docs))
+    for text in ("you stup id", "idio t!", "that mor on said", "iddiot", "an ïdïot", "іdiоt", "stup i d people"):
+        assert words.findings(text)[0] == 1, text
+    for text in ("the people are in the house", "more on that", "да, это дом", "the study said", "", None):
+        assert words.findings(text)[0] == 0, text
+
+
+def test_letters_of_all_scripts_count_as_letters(spark):
+    """Made-up words: a Cyrillic word is no row of word ends."""
+    costs = noisy_channel.letter_costs(spark.createDataFrame([(1, "дом дом дом 𝔘"), (2, None)], "doc_id long, text string"))
+    assert costs[0, 27, 27] < costs[0, 27, 0]
