@@ -69,7 +69,7 @@ class WordWeights(dict):
         found = []
         for at in [at for at, word in enumerate(words) if word in self.beginnings]:
             both, end = words[at], at + 1
-            while end < len(words) and both in self.beginnings:
+            while end < len(words) and both + words[end][0] in self.beginnings:
                 both += words[end]
                 end += 1
                 if f"{noisy_channel.TRAILING.sub('', both)}." in self.lexicon and (not found or found[-1][1] <= at):
