@@ -534,7 +534,7 @@ def sql_report_run(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the drops as a stream into the live feed table; return its rows."""
+    """Ingest the drops as a stream into the live catalogue; return its rows."""
     return feed_stream.feed_ingest(spark, table_path(folder, "track_feed_lines"))
 
 

@@ -111,11 +111,11 @@ def valid_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed_records(data_lines(lines), keep)
 
 
-def quarantine_rows(parsed: DataFrame) -> DataFrame:
+def quarantine_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Invalid data lines: source_file, line_no, line (less its CR) and reason."""
     bad = parsed.filter((F.col("kind") == "data") & F.col("reason").isNotNull())
     return bad.select(F.col("file_name").alias("source_file"), "line_no",
-                      F.col("text").alias("line"), "reason")
+                      F.col("text").alias("line"), "reason", *(keep or []))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -15,13 +15,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "cadenza.output.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Bumped when the layout of stored state changes, so old state is not reused.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -47,6 +47,19 @@ def input_tag(*paths: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, size and modification time of the Parquet files at ``path``."""
+    return (spark.read.parquet(path)
+            .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+
+
+def content_tag(spark: SparkSession, path: str) -> str:
+    """A tag of the files at ``path``, another one whenever a file is added, replaced or gone."""
+    files = _files(spark, path)
+    facts = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return input_tag(path, *map(str, facts))
+
+
 def stream_tag(spark: SparkSession, path: str, *others: str) -> str:
     """The tag of a stream's state, which changes when a file it may have read does.
 
@@ -56,8 +69,7 @@ def stream_tag(spark: SparkSession, path: str, *others: str) -> str:
     """
     tag = input_tag(path, *others)
     root = state_path(spark, "inputs", tag)
-    now = (spark.read.parquet(path)
-           .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    now = _files(spark, path)
     generation, recorded = 0, None
     try:
         recorded = spark.read.parquet(root)
