@@ -117,5 +117,5 @@ def test_empty_tables(spark):
 
 def test_vectors_without_components():
     ids, none = np.arange(300), np.zeros((300, 0), np.int64)
-    found = topk.search(ids[:1], none[:1], np.full(1, topk.NONE), ids, none, 3)
+    found = topk.Tree(ids, none).search(ids[:1], none[:1], np.full(1, topk.NONE), 3)
     assert found["vec_id"].tolist() == [1, 2, 3] and set(found["score"]) == {0}
