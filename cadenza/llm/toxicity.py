@@ -3,8 +3,7 @@
 Words are first restored from disguises (see :mod:`cadenza.llm.noisy_channel`). A
 lexicon of words and word beginnings that mark toxic texts is learned from a bounded
 sample of labelled texts; beginnings cover inflected and compounded forms. What the
-lexicon finds in a text is then weighed by small boosted trees, fitted on the same
-sample. The character model is counted over all texts.
+lexicon finds in a text is then weighed by small boosted trees. The character model is counted over all texts.
 
 Results in odd cases: a null text is scored as an empty one. Without labels every
 text scores one half.
@@ -20,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from cadenza.llm import boosting, noisy_channel
 from cadenza.llm.staging import stage
@@ -30,6 +30,7 @@ LEXICON = 20_000  # most entries
 LEAST_TEXTS = 4  # toxic texts that an entry must be in
 LEAST_WEIGHT = 2.5  # log odds of an entry
 BEGINNINGS = range(3, 9)  # letters
+TEXTS = ""  # stands for the number of texts among the counts of entries
 CACHED_WORDS = 300_000
 PIECE = 3  # most signs of a piece of a spaced-out word that isn't known as a whole
 
@@ -123,36 +124,53 @@ class Model:
     trees: boosting.Trees
 
 
+def _half(doc_ids: pd.Series) -> np.ndarray:
+    """0 or 1 for each document."""
+    return np.array([xxh3_64_intdigest(str(i)) & 1 for i in doc_ids], np.int64)
+
+
+def _lexicon(counts: DataFrame, sizes: dict[int, int]) -> dict[str, float]:
+    """The entries that tell most of toxic texts, from the number of texts of each label that hold them."""
+    toxic, clean = (F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0)) for label in (1, 0))
+    weight = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
+    best = (counts.groupBy("entry").agg(toxic.alias("toxic"), clean.alias("clean"))
+            .where(F.col("toxic") >= LEAST_TEXTS).select("entry", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
+            .orderBy(F.desc("weight"), "entry").limit(LEXICON).toPandas())
+    return dict(zip(best["entry"], best["weight"]))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model from the documents that ``labels`` (doc_id, label) names."""
+    """A model from the documents that ``labels`` (doc_id, label) names.
+
+    The trees learn from texts that are new to the lexicon, as those to be scored are: the words
+    of each half of the texts are weighed by a lexicon of the other half.
+    """
     costs = noisy_channel.letter_costs(docs)
     texts = stage(labelled_texts(docs, labels, SAMPLE), "toxicity-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordWeights({}, costs)
         for batch in batches:
-            found = Counter(), Counter()
-            for text, label in zip(batch["text"], batch["label"]):
+            found = Counter()
+            for half, text, label in zip(_half(batch["doc_id"]), batch["text"], batch["label"]):
                 words = {noisy_channel.restore(w, costs) for w in set(known.words(text))}
-                found[label].update({e for w in words for e in entries(w)})
-            rows = [(entry, label, n) for label in (0, 1) for entry, n in found[label].items()]
-            yield pd.DataFrame(rows, columns=["entry", "label", "n"])
+                found.update((half, label, e) for e in {TEXTS, *(e for w in words for e in entries(w))})
+            yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["half", "label", "entry", "n"])
 
-    sizes = dict(texts.groupBy("label").count().collect())
-    toxic, clean = F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)), F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0))
-    weight = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
-    best = (texts.mapInPandas(count, "entry string, label int, n long").groupBy("entry").agg(toxic.alias("toxic"), clean.alias("clean"))
-            .where(F.col("toxic") >= LEAST_TEXTS).select("entry", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
-            .orderBy(F.desc("weight"), "entry").limit(LEXICON).toPandas())
-    lexicon = dict(zip(best["entry"], best["weight"]))
+    counts = stage(texts.mapInPandas(count, "half int, label int, entry string, n long"), "toxicity-words")
+    lexicons = []
+    for part in (counts.where("half = 1"), counts.where("half = 0"), counts):
+        sizes = dict(part.where(F.col("entry") == TEXTS).groupBy("label").agg(F.sum("n")).collect())
+        lexicons.append(_lexicon(part.where(F.col("entry") != TEXTS), sizes))
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordWeights(lexicon, costs)
+        halves = [WordWeights(lexicon, costs) for lexicon in lexicons[:2]]
         for batch in batches:
-            yield pd.DataFrame({"x": [words.findings(t) for t in batch["text"]], "label": batch["label"], "chance": batch["chance"]})
+            found = [halves[half].findings(text) for half, text in zip(_half(batch["doc_id"]), batch["text"])]
+            yield pd.DataFrame({"x": found, "label": batch["label"], "chance": batch["chance"]})
 
     rows = texts.mapInPandas(weigh, "x array<double>, label int, chance double").toPandas()
-    return Model(lexicon, costs, fit_trees(rows, 5))
+    return Model(lexicons[2], costs, fit_trees(rows, 5))
 
 
 def score(text: Column, model: Model) -> Column:
