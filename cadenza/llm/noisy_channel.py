@@ -26,6 +26,8 @@ LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "*": "abcdefghijklmnopqrstuvwxyz"}
 # Cyrillic and Greek letters and the Latin ones they look like.
 OTHER_SCRIPTS = str.maketrans("аеорсухіјѕһԁοανικ", "aeopcyxijshdoavik")
+# The same, and accents are left out.
+PLAIN = OTHER_SCRIPTS | {mark: None for mark in range(0x20000) if unicodedata.combining(chr(mark))}
 SEPARATORS = ".-_*~'"
 SIGN_COST, SKIP_COST, REPEAT_COST, DOUBLE_COST = 1.0, 0.2, 0.2, 1.5
 JOIN_COST = 0.5  # of a space that is nothing
@@ -35,6 +37,7 @@ LONGEST = 40  # signs of a word that was spaced out
 _SIGNS = re.escape("".join(LOOKS_LIKE) + SEPARATORS)
 # A sign within a word, or a letter three times in a row.
 DISGUISED = re.compile(rf"[^\W\d_][{_SIGNS}]+[^\W\d_]|^[{_SIGNS}]+[^\W\d_]|([^\W\d_])\1\1")
+DOUBLED = re.compile(r"(.)(?=\1)")
 # Signs at the end are punctuation.
 TRAILING = re.compile(r"[\W_]+$")
 SIZE = 28  # word boundary, a to z, any other letter
@@ -71,7 +74,7 @@ def letter_costs(docs: DataFrame) -> np.ndarray:
 def restore(word: str, costs: np.ndarray) -> str:
     """The letters of a lower-case word, decoded if it is disguised."""
     if not DISGUISED.search(word):
-        return "".join(filter(str.isalpha, word))
+        return word if word.isalpha() else "".join(filter(str.isalpha, word))
     paths = {(0, 0): (0.0, "")}  # by the last two letters
     before = ""
     for sign in TRAILING.sub("", word):
@@ -98,12 +101,11 @@ def other_readings(word: str) -> Iterator[str]:
     """What a restored word may also stand for: a doubled letter can be one letter, and
     among Latin letters accents and look-alikes of other scripts can be a disguise."""
     if not word.isascii() and re.search("[a-z]", word):
-        plain = "".join(c for c in unicodedata.normalize("NFKD", word) if not unicodedata.combining(c)).translate(OTHER_SCRIPTS)
+        plain = unicodedata.normalize("NFKD", word).translate(PLAIN)
         if plain.isascii():
             yield plain
-    for at in range(1, len(word)):
-        if word[at] == word[at - 1]:
-            yield word[:at] + word[at + 1:]
+    for double in DOUBLED.finditer(word):
+        yield word[:double.start()] + word[double.end():]
 
 
 def _spelled(word: str, costs: np.ndarray) -> float:

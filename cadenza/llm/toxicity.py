@@ -45,6 +45,7 @@ class WordWeights(dict):
 
     def __init__(self, lexicon: dict[str, float], costs: np.ndarray):
         self.lexicon, self.costs = lexicon, costs
+        self.openings = {e[:BEGINNINGS[0]] for e in lexicon}  # a word that has none of these has no entry
         self.beginnings = {e[:n] for e in lexicon for n in range(1, len(e) + 1)}
         self.opening: dict[tuple[str, str], bool] = {}
         self.joined: dict[tuple[str, ...], list[str]] = {}  # of short rows of pieces, which repeat
@@ -52,10 +53,13 @@ class WordWeights(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        known = entries(noisy_channel.restore(word, self.costs))
-        weight = max((self.lexicon.get(e, 0.0) for e in known), default=0.0)
-        if not weight and known:  # other readings count only as whole words
-            weight = max((self.lexicon.get(f"{w}.", 0.0) for w in noisy_channel.other_readings(known[-1][:-1])), default=0.0)
+        letters = noisy_channel.restore(word, self.costs)
+        weight = 0.0
+        if letters[:BEGINNINGS[0]] in self.openings:
+            weight = max((self.lexicon.get(e, 0.0) for e in entries(letters)), default=0.0)
+        if not weight and len(letters) > 2:  # other readings count only as whole words
+            for other in noisy_channel.other_readings(letters):
+                weight = max(weight, self.lexicon.get(f"{other}.", 0.0))
         self[word] = weight
         return weight
 
