@@ -7,6 +7,8 @@ text survive a round trip.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,8 @@ from cadenza.sources.tables import CSV_OPTIONS
 TIER_FOLDERS = {"low": "low.csv", "medium": "med.csv", "high": "high.csv"}
 # Table name of each popularity tier's table export.
 TIER_TABLES = {"low": "low_df", "medium": "med_df", "high": "high_df"}
+# Held while a table's name passes to new files, as jobs may store one table at the same time.
+_NAMING = threading.Lock()
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -36,13 +40,17 @@ def write_table(df: DataFrame, name: str, location: str | None = None) -> DataFr
     """Store ``df`` as catalog table ``name``, replacing it; returns the table.
 
     With ``location`` the table's files live there (an external table), which
-    stays valid whether or not the catalog outlives the session.
+    stays valid whether or not the catalog outlives the session.  The name passes
+    to them once they are complete, so until then readers find the earlier table.
     """
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    if not location:
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        return spark.table(name)
+    df.write.mode("overwrite").parquet(location)
+    with _NAMING:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return spark.catalog.createTable(name, location, "parquet")
 
 
 def write_tiers_csv(tiered: DataFrame, folder: str) -> dict[str, str]:

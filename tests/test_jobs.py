@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,6 +28,15 @@ def test_ingest_keeps_every_data_line(spark, folder):
     assert {r.reason for r in bad.collect()} <= {"field_count", "unbalanced_quotes"}
 
 
+def test_jobs_that_store_the_catalogue_at_the_same_time(spark, folder):
+    with ThreadPoolExecutor(3) as together:
+        runs = [together.submit(job, spark, folder) for job in (jobs.catalog_csv_ingest, jobs.typed_catalog_build, jobs.catalog_csv_ingest)]
+        fed, typed, again = (run.result() for run in runs)
+    jobs.typed_catalog_build(spark, folder)
+    assert fed.count() == again.count() == jobs._feed_records(spark, folder).count()
+    assert typed.count() == jobs.typed_tracks(spark, folder).count()
+
+
 def test_report_run_writes_the_genre_report(spark, folder):
     found = jobs.dataframe_report_run(spark, folder)
     sums = {}
