@@ -18,7 +18,7 @@ Candidates are confirmed on their full sets, in two passes. A few orders and the
 nearest neighbours connect most of every group. Then all orders are used, with a
 longer reach, for classes that are still apart: only pairs between different
 groups are looked at, so a large group isn't compared with itself again. Last, classes
-with more neighbours than the reach are searched for the rare runs that they share.
+with more neighbours than the reach are compared with all others that begin like them.
 
 Links are found with near certainty, not by proof: a pair at the limit differs in so many
 bits of its sketches that it is passed over in one of 10 million cases.
@@ -38,7 +38,6 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -57,10 +56,14 @@ PERCENT = 75  # least similarity of linked documents
 # similarity of 0.75, 16 of 128 are expected, with a deviation of 3.7.
 SKETCH_GAP = 37
 # A pair that was missed had too many neighbours in every order in which both begin
-# alike. At a similarity of 0.75 these are 18 of 24 orders, and hardly ever fewer than 8.
-CROWDED = 8
-RARE = 32  # most classes of a crowd that share a rare run
+# alike. At a similarity of 0.75 these are 18 of 24 orders, and fewer than 6 in one of 27 million cases.
+CROWDED = 6
+# Orders in which crowds are compared as a whole. A pair at the limit begins alike in none of
+# them in one of 17 million cases.
+CROWD_TREES = 12
+STRIP = 64  # classes of a crowd that are compared with a part of it at once
 BITMAP = 8  # a set's bitmap has 2**8 bits
+WIDE_BITMAP = 12  # as many in a crowd
 # Size of the filter of ids whose texts are read again: 2**26 bits in 2**20 words.
 FILTER_BITS = 26
 
@@ -105,10 +108,10 @@ def sort_keys(smallest: np.ndarray) -> np.ndarray:
     return np.stack([first, (parts[:, 9:] << _PLACES).sum(axis=1)], axis=1)
 
 
-def bitmap(runs: np.ndarray) -> np.ndarray:
-    """Which of 2**BITMAP places an odd number of a set's members falls on."""
-    places = (runs >> np.uint64(64 - BITMAP)).astype(np.int64)
-    return np.packbits((np.bincount(places, minlength=1 << BITMAP) & 1).astype(np.uint8))
+def bitmap(runs: np.ndarray, size: int = BITMAP) -> np.ndarray:
+    """Which of 2**size places an odd number of a set's members falls on."""
+    places = (runs >> np.uint64(64 - size)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=1 << size) & 1).astype(np.uint8))
 
 
 def _differ(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -221,29 +224,73 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("x", "y"))
 
 
+def _most_differing(sizes: np.ndarray) -> np.ndarray:
+    """In how many bits the wide bitmaps of two linked sets can differ, by the sum of their sizes.
+
+    In no more than their sets have members that differ. Where many of these fall on the same
+    places it is fewer, but for one pair in a billion.
+    """
+    members, places = (100 - PERCENT) * sizes / (100 + PERCENT), 1 << WIDE_BITMAP
+    even = np.exp(-2 * members / places)
+    deviation = np.sqrt(np.maximum(places / 4 * (1 - even**2) - members * even**2, 0))
+    return np.minimum(members, places / 2 * (1 - even) + 6 * deviation + 1)
+
+
+def _near_in_parts(parts: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of classes whose bitmaps allow a link, between two parts of a crowd or within one."""
+    (nodes, groups, sizes, bits), (nodes2, groups2, sizes2, bits2) = (_columns(parts.iloc[i]) for i in (0, -1))
+    found = [pd.DataFrame({"x": [], "y": []}, dtype="int64")]
+    for at in range(0, len(nodes), STRIP):
+        strip = slice(at, at + STRIP)
+        differ = np.zeros((len(nodes[strip]), len(nodes2)), np.uint16)
+        for word, word2 in zip(bits[strip].T, bits2.T):
+            differ += np.bitwise_count(word[:, None] ^ word2)
+        size, size2 = sizes[strip, None], sizes2[None]
+        near = (differ <= _most_differing(size + size2)) & (groups[strip, None] != groups2)
+        i, j = np.nonzero(near & (100 * np.minimum(size, size2) >= PERCENT * np.maximum(size, size2)))
+        x, y = nodes[strip][i], nodes2[j]
+        found.append(pd.DataFrame({"x": np.minimum(x, y), "y": np.maximum(x, y)}))
+    return pd.concat(found, ignore_index=True).drop_duplicates()
+
+
+def _columns(part: pd.Series) -> tuple[np.ndarray, ...]:
+    """node, component, size and wide bitmap of a part's classes."""
+    bits = np.frombuffer(b"".join(part["bits"]), np.uint64).reshape(len(part["node"]), -1)
+    return part["node"], part["component"], part["n_shingles"], bits
+
+
+def _wide_bitmaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"node": batch["node"], "bits": [bitmap(r.view(np.uint64), WIDE_BITMAP).tobytes() for r in batch["runs"]]})
+
+
 def _in_crowds(docs: DataFrame, found: DataFrame, candidates: DataFrame) -> DataFrame:
     """Links between classes that had too many neighbours in several orders.
 
-    Thousands of texts from one template have most runs of words in common and are still
-    too far apart. A pair among them that is near enough shares runs that are rare there.
-    So runs are counted among these classes and put in order, the rarest first. Two sets that are
-    near enough have one in common among the first quarter of each, so pairs are formed there
-    only, and only where few classes share the run: one that begins with common runs is
-    little more than the template, and near to many others that were seen before.
+    Thousands of texts from one template begin alike in most orders and are still too far
+    apart. Here all classes of different components that share the first hash of an order are
+    compared with each other, however many they are, by bitmaps that are wide enough to count how
+    many members differ. That takes time with the square of a crowd, but little memory: a large
+    one is cut into parts, and each two parts are compared by themselves. Only pairs that may be
+    linked leave the comparison, and these are confirmed on their full sets.
     """
-    crowded = candidates.where("tree is not null").groupBy(F.col("x").alias("node")).count().where(F.col("count") >= CROWDED)
-    crowded = stage(crowded.join(found, "node").select("node", "component", "n_shingles"), "crowded")
+    crowded = (candidates.where("tree is not null").groupBy(F.col("x").alias("node"))
+               .agg(F.collect_set("tree").alias("trees")).where(F.size("trees") >= CROWDED))
+    tree = F.explode(F.filter("trees", lambda t: t < CROWD_TREES)).alias("tree")
+    crowded = stage(crowded.join(found, "node").select("node", "component", "n_shingles", "keys", tree)
+                    .withColumn("hash", F.expr("shiftright(keys[2 * tree], 32)")).drop("keys"), "crowded")
+    crowds = (crowded.groupBy("tree", "hash").agg(F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
+              .where("least < most").select("tree", "hash", F.ceil(F.cbrt("members") / 2).alias("parts")))
+    crowded = crowded.join(crowds, ["tree", "hash"])
     sets = _sets_of(docs, crowded.select(F.col("node").alias("doc_id")))
-    runs = sets.join(crowded, "node").select("node", "component", "n_shingles", F.explode("runs").alias("run"))
-    counts = runs.groupBy("run").count().where(F.col("count") <= RARE)  # common runs come last and are left out
-    place = F.row_number().over(W.partitionBy("node").orderBy("count", "run"))
-    rare = stage(runs.join(counts, "run").withColumn("place", place)
-                 .where(f"place <= floor({100 - PERCENT} * n_shingles / 100) + 1 and count > 1"), "runs")
-    left, right = (rare.select("run", *(F.col(c).alias(c + end) for c in ("node", "component", "n_shingles"))) for end in "xy")
-    near_size = 100 * F.least("n_shinglesx", "n_shinglesy") >= PERCENT * F.greatest("n_shinglesx", "n_shinglesy")
-    pairs = (left.join(right, "run").where("nodex < nodey and componentx <> componenty").where(near_size)
-             .select(F.col("nodex").alias("x"), F.col("nodey").alias("y")).distinct())
-    return _alike(pairs, sets)
+    columns = ["node", "component", "n_shingles", "bits"]
+    parts = (crowded.join(sets.mapInPandas(_wide_bitmaps, "node long, bits binary"), "node")
+             .groupBy("tree", "hash", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+             .agg(*(F.collect_list(c).alias(c) for c in columns)))
+    met = (parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+           .select("tree", "hash", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), *columns))
+    pairs = met.groupBy("tree", "hash", "a", "b").applyInPandas(_near_in_parts, "x long, y long").distinct()
+    return _alike(stage(pairs, "crowd-pairs"), sets)
 
 
 def _joined(classes: DataFrame, found: DataFrame, links: DataFrame) -> DataFrame:

@@ -117,6 +117,28 @@ def test_links_in_a_crowd_are_found(spark):
     assert {r.doc_id: r.component_id for r in found if r.doc_id != r.component_id} == planted
 
 
+def test_links_without_rare_words_are_found(spark):
+    """Thousands of made-up texts from one template. Two are just near enough if both their first and
+    last words are equal, each of which is in dozens of texts."""
+    rng, many = random.Random(5), 61
+    template, texts, planted = words(rng, 104), [], {}
+
+    def add(first, last):
+        text = list(template)
+        text[20:80:20] = [f"own{rng.randrange(10**9)}" for _ in range(3)]
+        texts.append(" ".join([f"first{first}", *text, "and", "so", "on", f"last{last}"]))
+
+    for at in range(many**2):
+        add(at // many, at % many)
+    for at in rng.sample(range(many**2), 100):
+        planted[len(texts)] = at
+        add(at // many, at % many)
+    a, b = (set(near_dedup.shingles(texts[i]).tolist()) for i in (-1, planted[len(texts) - 1]))
+    assert len(a & b) / len(a | b) == 0.75
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if r.doc_id != r.component_id} == planted
+
+
 def test_bitmaps_never_differ_more_than_their_sets():
     rng = random.Random(8)
     for size in (1, 5, 60, 400, 3000):
