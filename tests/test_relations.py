@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from cadenza.operators import relations
+from cadenza.operators import network, relations
 from cadenza.plans import jobs
 
 
@@ -59,3 +59,16 @@ def test_artist_rank(spark, folder):
     for r in found:
         assert r.partners == np.count_nonzero(weight[place[r.artist]])
         assert abs(r.score / score[place[r.artist]] - 1) < 1e-3
+
+
+def test_rounds_pass_numbers_on_and_no_names(spark):
+    stored = []
+
+    def store(df, name):
+        if name.startswith("scores"):
+            stored.append(df)
+        return jobs._stored(spark)(df, name)
+    tracks = spark.createDataFrame([("t1", "A;B"), ("t1", "B;A;"), ("t2", "C"), ("t3", None)], "track_id string, artists string")
+    found = {r.artist: (r.partners, round(r.score, 3)) for r in network.artist_rank(tracks, store).collect()}
+    assert found == {"A": (1, 0.465), "B": (1, 0.465), "C": (0, 0.07)}
+    assert len(stored) > 1 and not any(kind == "string" for df in stored for _, kind in df.dtypes)
