@@ -4,15 +4,18 @@ Term and name are compared in NFC and lower case. One edit inserts, deletes or r
 code point, and a term may differ by one edit for every four of its code points, but by
 two at most.
 
-The join never compares all names with all terms. A name is cut into one segment more
-than there are edits allowed, so at least one segment stands unchanged in any term
-that is similar enough, near its own place. Terms list the substrings at these places and
-meet the names by length, segment number and text. Only such pairs are compared in full.
+The join never compares all names with all terms. A name is cut into two segments more
+than there are edits allowed, so at least two segments stand unchanged in any term
+that is similar enough, near their own places. Terms list the substrings at these places and
+meet the names by two segments at once, so names that have only a word in common with a term
+don't meet it. Only such pairs are compared in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate, chain, combinations, product
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import nfc_lower
@@ -20,46 +23,53 @@ from cadenza.operators.lookup import term_counts
 
 SIGNS_PER_EDIT = 4
 MOST_EDITS = 2
+UNCHANGED = 2  # segments by which a term meets a name
 
 
-def _segments(length: Column, edits: Column) -> Column:
-    """Number, start and size of the ``edits`` + 1 segments of a name of some length."""
-    def cut(number: Column) -> Column:
-        start = F.floor(number * length / (edits + 1)).cast("int")
-        end = F.floor((number + 1) * length / (edits + 1)).cast("int")
-        return F.struct(number.alias("segment"), start.alias("start"), (end - start).alias("size"))
-    return F.transform(F.sequence(F.lit(0), edits), cut)
+def _places(edits: int) -> list[list[int]]:
+    """Where unchanged segments of a name can be in a term: by how many signs the term is longer, then
+    the number of each segment and how far it has moved.
 
+    Edits count for the segment they are in or before. Going from the start, take a segment as soon as
+    there were fewer edits since the last one taken than segments, itself included. It is unchanged, and
+    each one passed over stands for one edit. So it has moved by as many places as were passed over, at
+    most, and as many edits are left for the end as segments.
+    """
+    found = []
+    for taken in combinations(range(edits + UNCHANGED), UNCHANGED):
+        passed = [b - a - 1 for a, b in zip((-1, *taken), (*taken, edits + UNCHANGED))]
+        for moves in product(*(range(-n, n + 1) for n in passed)):
+            *moved, longer = accumulate(moves)
+            found.append([longer, *chain(*zip(taken, moved))])
+    return found
 
-def _name_parts(names: DataFrame) -> DataFrame:
-    """Each name's segments, for every number of edits that a term of similar length has."""
-    length = F.char_length("folded")
-    edits = F.explode(F.sequence(F.lit(1), F.lit(MOST_EDITS))).alias("allowed")
-    shortest = (SIGNS_PER_EDIT - 1) * F.col("allowed")
-    longest = SIGNS_PER_EDIT * (F.col("allowed") + 1) - 1 + F.col("allowed")
-    return (names.select("folded", "suggested_name", length.alias("length"), edits)
-            .filter((F.col("length") >= shortest) & ((F.col("allowed") == MOST_EDITS) | (F.col("length") <= longest)))
-            .select("*", F.inline(_segments(F.col("length"), F.col("allowed"))))
-            .select("allowed", "length", "segment", F.substring("folded", F.col("start") + 1, F.col("size")).alias("part"), "folded", "suggested_name"))
 
+def _meeting(texts: DataFrame, text: str, moved: bool) -> DataFrame:
+    """A row with a ``key`` for each choice of segments of a ``text`` that is searched for with ``allowed``
+    edits: of a name where they are, of a term also where they may have ``moved`` to."""
+    places = F.lit(None)
+    for edits in range(1, MOST_EDITS + 1):
+        some = [p for p in _places(edits) if moved or not any((p[0], *p[2::2]))]
+        places = F.when(F.col("allowed") == edits, F.lit(some)).otherwise(places)
+    longer, *place = (F.col("place")[i] for i in range(1 + 2 * UNCHANGED))
+    length, count = F.char_length(text) - longer, F.col("allowed") + UNCHANGED
+    parts, inside = [], F.lit(True)
+    for number, move in zip(place[::2], place[1::2]):
+        start, end = (F.floor(n * length / count).cast("int") for n in (number, number + 1))
+        size = end - start
+        inside &= (start + move >= 0) & (start + move + size <= F.char_length(text))
+        parts += [number, F.substring(text, start + move + 1, size)]
+    return (texts.select("*", F.explode(places).alias("place")).filter(inside)
+            .withColumn("key", F.xxhash64("allowed", length, *parts)).drop("place"))
 
-def _term_parts(terms: DataFrame) -> DataFrame:
-    """The substrings of each term that can be an unchanged segment of a similar name.
 
-    If the first unchanged segment has number i, each of the i before it took an edit, so
-    it has moved by i places at most; the same holds from the end.
-    """
-    allowed, number = F.col("allowed"), F.col("segment")
-    longer = F.explode(F.sequence(-allowed, allowed)).alias("longer")
-    moves = F.sequence(F.greatest(-number, F.col("longer") - allowed + number), F.least(number, F.col("longer") + allowed - number))
-    possible = F.greatest(-number, F.col("longer") - allowed + number) <= F.least(number, F.col("longer") + allowed - number)
-    return (terms.filter("allowed > 0").select("clean_term", "term", "allowed", longer)
-            .withColumn("length", F.char_length("term") - F.col("longer"))
-            .select("*", F.inline(_segments(F.col("length"), allowed)))
-            .select("*", F.explode(F.when(possible, moves)).alias("move"))
-            .withColumn("start", F.col("start") + F.col("move"))
-            .filter((F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.char_length("term")))
-            .select("allowed", "length", "segment", F.substring("term", F.col("start") + 1, F.col("size")).alias("part"), "clean_term", "term"))
+def _searched(names: DataFrame) -> DataFrame:
+    """Each name for every number of edits that a term of similar length has."""
+    length = F.char_length("folded")
+    shortest = (SIGNS_PER_EDIT - 1) * F.col("allowed")
+    longest = SIGNS_PER_EDIT * (F.col("allowed") + 1) - 1 + F.col("allowed")
+    return (names.withColumn("allowed", F.explode(F.sequence(F.lit(1), F.lit(MOST_EDITS))))
+            .filter((length >= shortest) & ((F.col("allowed") == MOST_EDITS) | (length <= longest))))
 
 
 def suggestions(requests: DataFrame, tracks: DataFrame) -> DataFrame:
@@ -72,7 +82,10 @@ def suggestions(requests: DataFrame, tracks: DataFrame) -> DataFrame:
     edits = F.least(F.lit(MOST_EDITS), F.floor(F.char_length("term") / SIGNS_PER_EDIT).cast("int"))
     terms = misses.select("clean_term", nfc_lower("clean_term").alias("term")).withColumn("allowed", edits)
     same = terms.join(names, F.col("term") == F.col("folded")).select("clean_term", "suggested_name", F.lit(0).alias("edits"))
-    near = (_term_parts(terms).join(_name_parts(names), ["allowed", "length", "segment", "part"])
+    # Terms are few but have many places, so they are spread over all cores first.
+    spread = terms.filter("allowed > 0").repartition(terms.sparkSession.sparkContext.defaultParallelism)
+    near = (_meeting(spread, "term", moved=True)
+            .join(_meeting(_searched(names), "folded", moved=False).drop("allowed"), "key")
             .select("clean_term", "suggested_name", F.when(F.col("allowed") == 1, F.levenshtein("term", "folded", 1))
                     .otherwise(F.levenshtein("term", "folded", MOST_EDITS)).alias("edits"))
             .filter("edits >= 0"))

@@ -70,6 +70,16 @@ def test_suggestions_for_misspelt_names(spark):
     assert "Join Cross" not in plan and "Join Inner\n" not in plan
 
 
+def test_names_with_a_word_in_common_are_not_compared(spark):
+    """Made-up names that all begin alike, and one term that is similar to one of them."""
+    names = spark.createDataFrame([(f"sunset {i * 7919919 % 10**10:010}",) for i in range(1, 1000)], "folded string")
+    terms = spark.createDataFrame([("sunst 0007919919", 2)], "term string, allowed int")
+    pairs = (suggest._meeting(terms, "term", moved=True)
+             .join(suggest._meeting(suggest._searched(names), "folded", moved=False).drop("allowed"), "key").select("folded").distinct())
+    found = {r.folded for r in pairs.collect()}
+    assert "sunset 0007919919" in found and len(found) < 100
+
+
 @pytest.fixture(params=["sf0.001", "odd"])
 def folder(request, data_dir):
     return os.path.join(data_dir, request.param)
