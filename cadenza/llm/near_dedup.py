@@ -55,12 +55,6 @@ PERCENT = 75  # least similarity of linked documents
 # Bits in which the one-bit sketches of linked classes may differ: at a
 # similarity of 0.75, 16 of 128 are expected, with a deviation of 3.7.
 SKETCH_GAP = 37
-# A pair that was missed had too many neighbours in every order in which both begin
-# alike. At a similarity of 0.75 these are 18 of 24 orders, and fewer than 6 in one of 27 million cases.
-CROWDED = 6
-# Orders in which crowds are compared as a whole. A pair at the limit begins alike in none of
-# them in one of 17 million cases.
-CROWD_TREES = 12
 STRIP = 64  # classes of a crowd that are compared with a part of it at once
 BITMAP = 8  # a set's bitmap has 2**8 bits
 WIDE_BITMAP = 12  # as many in a crowd
@@ -265,7 +259,7 @@ def _wide_bitmaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _in_crowds(docs: DataFrame, found: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Links between classes that had too many neighbours in several orders.
+    """Links between classes that had too many neighbours in some order.
 
     Thousands of texts from one template begin alike in most orders and are still too far
     apart. Here all classes of different components that share the first hash of an order are
@@ -274,11 +268,8 @@ def _in_crowds(docs: DataFrame, found: DataFrame, candidates: DataFrame) -> Data
     one is cut into parts, and each two parts are compared by themselves. Only pairs that may be
     linked leave the comparison, and these are confirmed on their full sets.
     """
-    crowded = (candidates.where("tree is not null").groupBy(F.col("x").alias("node"))
-               .agg(F.collect_set("tree").alias("trees")).where(F.size("trees") >= CROWDED))
-    tree = F.explode(F.filter("trees", lambda t: t < CROWD_TREES)).alias("tree")
-    crowded = stage(crowded.join(found, "node").select("node", "component", "n_shingles", "keys", tree)
-                    .withColumn("hash", F.expr("shiftright(keys[2 * tree], 32)")).drop("keys"), "crowded")
+    crowded = candidates.where("tree is not null").select(F.col("x").alias("node"), "tree")
+    crowded = stage(crowded.join(found, "node").select("node", "component", "n_shingles", "tree", F.expr("shiftright(keys[2 * tree], 32)").alias("hash")), "crowded")
     crowds = (crowded.groupBy("tree", "hash").agg(F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
               .where("least < most").select("tree", "hash", F.ceil(F.cbrt("members") / 2).alias("parts")))
     crowded = crowded.join(crowds, ["tree", "hash"])

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cadenza.llm import exact_dedup, near_dedup
@@ -159,3 +160,18 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3), (None, 4), (7, 8)]
     found = dict(connected_components(spark.createDataFrame(links, "x long, y long")).collect())
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 7 for i in range(7, 40)}}
+
+
+def test_texts_crowded_in_one_order_are_compared(spark):
+    """Two made-up texts that are near enough, and had too many neighbours in a single order."""
+    rng = random.Random(3)
+    own = words(rng, 100)
+    docs = pd.DataFrame({"doc_id": [1, 2], "text": [" ".join(own), " ".join([*own[:95], *words(rng, 5)])]})
+    found = next(near_dedup._summaries(iter([docs]))).rename(columns={"doc_id": "node"}).assign(component=[1, 2])
+    first = [keys[::2] >> 32 for keys in found["keys"]]
+    order = int(np.flatnonzero(first[0] == first[1])[-1])
+    marked = spark.createDataFrame([(1, None, order), (2, None, order)], "x long, y long, tree int")
+    classes = spark.createDataFrame([(int(r.node), int(r.component), int(r.n_shingles), r.keys.tolist()) for r in found.itertuples()],
+                                    "node long, component long, n_shingles long, keys array<long>")
+    links = near_dedup._in_crowds(spark.createDataFrame(docs), classes, marked)
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
