@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.staging import attach, stage
 
 
+def rank(node: str, turn: int = 0) -> Column:
+    """A node's rank in a round. Links to the lowest-ranked node of a group join it in the first round."""
+    return F.xxhash64(F.lit(turn), node)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (x, y); the component is its
     smallest node.
@@ -22,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stage(links.unionByName(links.select(F.col("y").alias("x"), F.col("x").alias("y"))).distinct(), "edges")
     moves = []
     while not edges.isEmpty():
-        seed = F.lit(len(moves))
-        best = F.min(F.struct(F.xxhash64(seed, "y").alias("rank"), F.col("y").alias("to")))
-        own = F.struct(F.xxhash64(seed, "x").alias("rank"), F.col("x").alias("to"))
+        turn = len(moves)
+        best = F.min(F.struct(rank("y", turn).alias("rank"), F.col("y").alias("to")))
+        own = F.struct(rank("x", turn).alias("rank"), F.col("x").alias("to"))
         moved = stage(edges.groupBy("x").agg(best.alias("best"))
                       .select(F.col("x").alias("node"), F.least("best", own)["to"].alias("to")), "moves")
         moves.append(moved)

@@ -1,27 +1,24 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by groups of equal MinHash values.
 
 A document is the set of its runs of five words. Documents with equal sets form
 one class, and only classes are compared. Each class has a MinHash signature,
-which is sorted in several orders (the trees of the forest). In a sorted order
-the neighbours are the classes with the longest common prefix, and they are the
-candidates. The depth needed to be neighbours so adapts itself: one equal hash
-is enough where few signatures begin alike, while among thousands that share a
-common passage only those that agree much further come together. Candidates grow with
-the number of classes, never with the square of a group.
-
-Most neighbours that aren't alike are seen from a bitmap of each set, in which every
-member flips one bit. Two bitmaps differ in no more bits than their sets differ in
-members, so no link is lost there. Bitmaps of long texts fill up; for these, one-bit
-sketches of the signatures tell which pairs are far from alike.
-
-Candidates are confirmed on their full sets, in two passes. A few orders and the
-nearest neighbours connect most of every group. Then all orders are used, with a
-longer reach, for classes that are still apart: only pairs between different
-groups are looked at, so a large group isn't compared with itself again. Last, classes
-with more neighbours than the reach are compared with all others that begin like them.
-
-Links are found with near certainty, not by proof: a pair at the limit differs in so many
-bits of its sketches that it is passed over in one of 10 million cases.
+which is read in several orders. Classes whose signatures begin with the same two
+values in an order form a crowd there. Most classes are in no crowd and are done
+with at once.
+
+Links are found in two steps, and each is confirmed on full sets. First every class
+is compared with one that is the same for its whole crowd and with its neighbour in the
+sorted crowd. That connects most of every group of near copies, with at most two links
+for each class. Then crowds that still hold several groups are compared as a whole, but
+only classes of different groups, so a large group isn't compared with itself.
+
+Pairs that aren't alike are seen from a bitmap of each set, in which every member
+flips one bit. Two bitmaps differ in no more bits than their sets differ in members,
+so no link is lost there. Small bitmaps of long texts fill up; in the first step one-bit
+sketches of the signatures tell which of these pairs are far from alike.
+
+Links are found with near certainty, not by proof: a pair at the limit is in no common
+crowd, or has bitmaps that differ too much, in one of 100 million cases.
 
 Results in odd cases: a null text, or one without words, has no set and is
 linked with nothing. Fewer than five words count as one run. Rows without an id
@@ -32,30 +29,30 @@ not looked at. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cadenza.llm.components import connected_components
+from cadenza.llm.components import connected_components, rank
 from cadenza.llm.staging import attach, stage
 
 RUN = 5  # words in a shingle
-TREES = 24  # sorted orders
+TREES = 24  # orders
 HASHES = 128  # in a signature
-DEPTH = 25  # hashes in an order's key: 32 bits of the first, 4 of each other
-# (orders, neighbours looked at on either side) of each pass. The long reach is for
-# a document among many that are just below the limit, with few links of its own.
-PASSES = ((4, 2), (TREES, 36))
+DEPTH = 26  # hashes in an order's key: 32 bits of the first two together, 4 of each other
 PERCENT = 75  # least similarity of linked documents
 # Bits in which the one-bit sketches of linked classes may differ: at a
 # similarity of 0.75, 16 of 128 are expected, with a deviation of 3.7.
 SKETCH_GAP = 37
 STRIP = 64  # classes of a crowd that are compared with a part of it at once
+FEW = 20_000  # pairs in a strip that are compared one by one
+PART = 4096  # classes in a crowd that is compared in one part
 BITMAP = 8  # a set's bitmap has 2**8 bits
 WIDE_BITMAP = 12  # as many in a crowd
 # Size of the filter of ids whose texts are read again: 2**26 bits in 2**20 words.
@@ -98,8 +95,9 @@ def sort_keys(smallest: np.ndarray) -> np.ndarray:
     """A signature's key in each order, as two numbers."""
     high = smallest >> np.uint64(32)
     parts = (high & np.uint64(15))[_ORDERS]
-    first = high[_ORDERS[:, 0]] << np.uint64(32) | (parts[:, 1:9] << _PLACES[8:]).sum(axis=1)
-    return np.stack([first, (parts[:, 9:] << _PLACES).sum(axis=1)], axis=1)
+    begin = (high[_ORDERS[:, 0]] * _ODD[0] + high[_ORDERS[:, 1]]) * _ODD[1]
+    first = begin >> np.uint64(32) << np.uint64(32) | (parts[:, 2:10] << _PLACES[8:]).sum(axis=1)
+    return np.stack([first, (parts[:, 10:] << _PLACES).sum(axis=1)], axis=1)
 
 
 def bitmap(runs: np.ndarray, size: int = BITMAP) -> np.ndarray:
@@ -128,46 +126,16 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "keys", "bits"])
 
 
-def _crowded(tree: np.ndarray, node: np.ndarray, rows: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"x": node[rows], "y": pd.array([None] * len(rows), "Int64"), "tree": tree[rows]})
-
-
-def _neighbours(reach: int, mark: bool, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate pairs (x, y) among rows sorted by tree and key: each with the next few.
-
-    With ``mark``, rows (x, tree) name the nodes that have more neighbours with the same
-    first hash than were looked at. At the edges of a task these are all that share the edge's hash.
-    """
-    kept = None
-    for batch in batches:
-        rows = batch if kept is None else pd.concat([kept, batch], ignore_index=True)
-        fresh = 0 if kept is None else len(kept)
-        tree, node, size, group = (rows[c].to_numpy() for c in ("tree", "node", "n_shingles", "component"))
-        first = rows["k0"].to_numpy().view(np.uint64) >> np.uint64(32)
-        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(-1, (HASHES + (1 << BITMAP)) // 64)
-        sketch, members = np.split(bits, [HASHES // 64], axis=1)
-        if mark:
-            far = np.arange(max(fresh, reach + 1), len(rows))
-            far = far[(first[far - reach - 1] == first[far]) & (tree[far - reach - 1] == tree[far])]
-            yield _crowded(tree, node, np.union1d(far, far - reach - 1))
-        if mark and kept is None and len(rows):
-            yield _crowded(tree, node, np.flatnonzero((first[:reach] == first[0]) & (tree[:reach] == tree[0])))
-        for step in range(1, reach + 1):
-            right = np.arange(max(fresh, step), len(rows))
-            right = right[(first[right - step] == first[right]) & (tree[right - step] == tree[right])]
-            left = right - step
-            small, large = np.minimum(size[left], size[right]), np.maximum(size[left], size[right])
-            near = (group[left] != group[right]) & (100 * small >= PERCENT * large)
-            left, right, both = left[near], right[near], (small + large)[near]
-            alike = (100 + PERCENT) * _differ(members[left], members[right]) <= (100 - PERCENT) * both
-            alike &= _differ(sketch[left], sketch[right]) <= SKETCH_GAP
-            a, b = node[left[alike]], node[right[alike]]
-            yield pd.DataFrame({"x": np.minimum(a, b), "y": np.maximum(a, b), "tree": pd.array([None] * len(a), "Int32")})
-        kept = rows.tail(reach + 1)
-    if mark and kept is not None and len(kept):
-        tree, node = kept["tree"].to_numpy()[-reach:], kept["node"].to_numpy()[-reach:]
-        first = kept["k0"].to_numpy()[-reach:].view(np.uint64) >> np.uint64(32)
-        yield _crowded(tree, node, np.flatnonzero((first == first[-1]) & (tree == tree[-1])))
+def _promising(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The pairs that may be linked by their sizes and bits, and in how many bits their sketches differ."""
+    for rows in batches:
+        size, size2 = rows["size"].to_numpy(), rows["size2"].to_numpy()
+        bits, bits2 = (np.frombuffer(b"".join(rows[c]), np.uint64).reshape(len(rows), -1) for c in ("bits", "bits2"))
+        at = HASHES // 64
+        gap = _differ(bits[:, :at], bits2[:, :at])
+        alike = (gap <= SKETCH_GAP) & (100 * np.minimum(size, size2) >= PERCENT * np.maximum(size, size2))
+        alike &= (100 + PERCENT) * _differ(bits[:, at:], bits2[:, at:]) <= (100 - PERCENT) * (size + size2)
+        yield rows[["node", "other", "hub"]].assign(gap=gap)[alike]
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,18 +145,29 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"node": part["doc_id"], "runs": [shingles(t).view(np.int64) for t in part["text"]]})
 
 
-def _candidates(classes: DataFrame, trees: int, reach: int) -> DataFrame:
-    """Pairs of classes of different components that are neighbours in some order, and in
-    the last pass the classes whose neighbours were too many, see :func:`_neighbours`.
+def _crowds(classes: DataFrame) -> DataFrame:
+    """Where each class x shares the beginning of its key with others: the order (tree), the
+    crowd's hub, which is the same class in most crowds of a group, and the class before x (y)."""
+    keys = F.expr(f"transform(sequence(0, {TREES - 1}), i -> struct(i as tree, keys[2 * i] as k0, keys[2 * i + 1] as k1))")
+    rows = classes.select("node", F.explode(keys).alias("key")).select("key.*", "node").withColumn("hash", F.shiftright("k0", 32))
+    crowd = W.partitionBy("tree", "hash")
+    line = crowd.orderBy("k0", "k1", "node")
+    return (rows.select("tree", F.col("node").alias("x"), F.lag("node").over(line).alias("y"), F.lead("node").over(line).alias("after"),
+                        F.min(F.struct(rank("node").alias("rank"), "node")).over(crowd)["node"].alias("hub"))
+            .where("y is not null or after is not null").drop("after"))
 
-    Orders are split by range, so a region of any size is spread over tasks.
-    """
-    keys = F.expr(f"transform(sequence(0, {trees - 1}), i -> struct(i as tree, keys[2 * i] as k0, keys[2 * i + 1] as k1))")
-    rows = (classes.select("node", "component", "n_shingles", "bits", F.explode(keys).alias("key"))
-            .select("key.*", "node", "component", "n_shingles", "bits"))
-    order = ["tree", "k0", "k1", "node"]
-    return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInPandas(partial(_neighbours, reach, trees == TREES), "x long, y long, tree int").distinct())
+
+def _candidates(classes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """For each class the first of its hubs and the nearest of its neighbours that may be linked with it."""
+    offers = (crowds.select(F.col("x").alias("node"), F.col("hub").alias("other"), F.lit(True).alias("hub"))
+              .unionByName(crowds.select(F.col("x").alias("node"), F.col("y").alias("other"), F.lit(False).alias("hub")))
+              .where("node <> other").distinct())
+    facts = classes.select("node", F.col("n_shingles").alias("size"), "bits")
+    pairs = (offers.join(facts, "node").join(facts.toDF("other", "size2", "bits2"), "other")
+             .mapInPandas(_promising, "node long, other long, hub boolean, gap long"))
+    place = F.when(F.col("hub"), rank("other")).otherwise(F.col("gap"))
+    return (pairs.groupBy("node", "hub").agg(F.min(F.struct(place.alias("place"), "other"))["other"].alias("other"))
+            .select(F.least("node", "other").alias("x"), F.greatest("node", "other").alias("y")).distinct())
 
 
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -230,27 +209,41 @@ def _most_differing(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(members, places / 2 * (1 - even) + 6 * deviation + 1)
 
 
-def _near_in_parts(parts: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of classes whose bitmaps allow a link, between two parts of a crowd or within one."""
-    (nodes, groups, sizes, bits), (nodes2, groups2, sizes2, bits2) = (_columns(parts.iloc[i]) for i in (0, -1))
-    found = [pd.DataFrame({"x": [], "y": []}, dtype="int64")]
-    for at in range(0, len(nodes), STRIP):
-        strip = slice(at, at + STRIP)
-        differ = np.zeros((len(nodes[strip]), len(nodes2)), np.uint16)
-        for word, word2 in zip(bits[strip].T, bits2.T):
-            differ += np.bitwise_count(word[:, None] ^ word2)
-        size, size2 = sizes[strip, None], sizes2[None]
-        near = (differ <= _most_differing(size + size2)) & (groups[strip, None] != groups2)
-        i, j = np.nonzero(near & (100 * np.minimum(size, size2) >= PERCENT * np.maximum(size, size2)))
-        x, y = nodes[strip][i], nodes2[j]
-        found.append(pd.DataFrame({"x": np.minimum(x, y), "y": np.maximum(x, y)}))
-    return pd.concat(found, ignore_index=True).drop_duplicates()
-
-
-def _columns(part: pd.Series) -> tuple[np.ndarray, ...]:
-    """node, component, size and wide bitmap of a part's classes."""
-    bits = np.frombuffer(b"".join(part["bits"]), np.uint64).reshape(len(part["node"]), -1)
-    return part["node"], part["component"], part["n_shingles"], bits
+def _near_in_parts(part: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of classes whose bitmaps allow a link, between two parts of a crowd or within one."""
+    first = int(np.searchsorted(part, part[0], "right"))
+    for at in range(0, first, STRIP):
+        end, start = min(at + STRIP, first), at if first == len(part) else first
+        i, j = np.nonzero(groups[at:end, None] != groups[start:])
+        size, size2 = sizes[at:end][i], sizes[start:][j]
+        close = 100 * np.minimum(size, size2) >= PERCENT * np.maximum(size, size2)
+        i, j, both = i[close], j[close], (size + size2)[close]
+        if len(i) <= FEW:
+            differ = _differ(bits[at:end][i], bits[start:][j])
+        else:
+            all_differ = np.zeros((end - at, len(part) - start), np.uint16)
+            for word, word2 in zip(bits[at:end].T, bits[start:].T):
+                all_differ += np.bitwise_count(word[:, None] ^ word2)
+            differ = all_differ[i, j]
+        near = differ <= _most_differing(both)
+        yield np.stack([i[near] + at, j[near] + start])
+
+
+def _near_in_crowds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """:func:`_near_in_parts` for each two parts, whose rows follow each other."""
+    kept = pd.DataFrame()
+    for batch in chain(batches, [None]):  # None: no more rows follow
+        rows = pd.concat([kept, batch], ignore_index=True)
+        if rows.empty:
+            continue
+        names = rows[["tree", "hash", "a", "b"]].to_numpy()
+        ends = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), *([len(rows)] if batch is None else [])]
+        part, node, group, size = (rows[c].to_numpy() for c in ("part", "node", "component", "n_shingles"))
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+        found = [places + i for i, j in zip(ends, ends[1:]) for places in _near_in_parts(part[i:j], group[i:j], size[i:j], bits[i:j])]
+        x, y = node[np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)]
+        yield pd.DataFrame({"x": np.minimum(x, y), "y": np.maximum(x, y)}).drop_duplicates()
+        kept = rows.iloc[ends[-1]:]
 
 
 def _wide_bitmaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -258,37 +251,39 @@ def _wide_bitmaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": batch["node"], "bits": [bitmap(r.view(np.uint64), WIDE_BITMAP).tobytes() for r in batch["runs"]]})
 
 
-def _in_crowds(docs: DataFrame, found: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Links between classes that had too many neighbours in some order.
+def _in_crowds(docs: DataFrame, found: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Links between the components in a crowd; ``crowds`` names the classes (x) in those of each order (tree).
 
-    Thousands of texts from one template begin alike in most orders and are still too far
-    apart. Here all classes of different components that share the first hash of an order are
-    compared with each other, however many they are, by bitmaps that are wide enough to count how
-    many members differ. That takes time with the square of a crowd, but little memory: a large
-    one is cut into parts, and each two parts are compared by themselves. Only pairs that may be
-    linked leave the comparison, and these are confirmed on their full sets.
+    Thousands of texts from one template begin alike in many orders and are still too far
+    apart. All classes of different components in a crowd are compared with each other, however
+    many they are, by bitmaps that are wide enough to count how many members differ. That takes
+    time with the square of a crowd, but little memory: a large one is cut into parts, and each
+    two parts are compared by themselves. Only pairs that may be linked leave the comparison, and
+    these are confirmed on their full sets.
     """
-    crowded = candidates.where("tree is not null").select(F.col("x").alias("node"), "tree")
-    crowded = stage(crowded.join(found, "node").select("node", "component", "n_shingles", "tree", F.expr("shiftright(keys[2 * tree], 32)").alias("hash")), "crowded")
-    crowds = (crowded.groupBy("tree", "hash").agg(F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("most"))
-              .where("least < most").select("tree", "hash", F.ceil(F.cbrt("members") / 2).alias("parts")))
-    crowded = crowded.join(crowds, ["tree", "hash"])
-    sets = _sets_of(docs, crowded.select(F.col("node").alias("doc_id")))
-    columns = ["node", "component", "n_shingles", "bits"]
-    parts = (crowded.join(sets.mapInPandas(_wide_bitmaps, "node long, bits binary"), "node")
-             .groupBy("tree", "hash", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-             .agg(*(F.collect_list(c).alias(c) for c in columns)))
-    met = (parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-           .select("tree", "hash", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), *columns))
-    pairs = met.groupBy("tree", "hash", "a", "b").applyInPandas(_near_in_parts, "x long, y long").distinct()
+    hashes = F.expr("transform(sequence(0, size(keys) div 2 - 1), i -> int(shiftright(keys[2 * i], 32)))")
+    facts = found.select("node", "component", "n_shingles", hashes.alias("hashes"))
+    crowd = W.partitionBy("tree", "hash")
+    mixed = (crowds.select(F.col("x").alias("node"), "tree").join(facts, "node")
+             .select("node", "component", "n_shingles", "tree", F.expr("hashes[tree]").alias("hash"))
+             .select("*", F.min("component").over(crowd).alias("least"), F.max("component").over(crowd).alias("most"), F.count("*").over(crowd).alias("members"))
+             .where("least < most").select("node", "component", "n_shingles", "tree", "hash", F.ceil(F.sqrt(F.col("members") / PART)).alias("parts")))
+    mixed = stage(mixed, "crowds")
+    sets = _sets_of(docs, mixed.select(F.col("node").alias("doc_id")))
+    met = (mixed.join(sets.mapInPandas(_wide_bitmaps, "node long, bits binary"), "node")
+           .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+           .select("tree", "hash", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "node", "component", "n_shingles", "bits"))
+    names = ["tree", "hash", "a", "b"]
+    pairs = met.repartition(*names).sortWithinPartitions(*names, "part").mapInPandas(_near_in_crowds, "x long, y long").distinct()
     return _alike(stage(pairs, "crowd-pairs"), sets)
 
 
-def _joined(classes: DataFrame, found: DataFrame, links: DataFrame) -> DataFrame:
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
     """The classes with their components after new links."""
-    known = found.where("node <> component").select(F.col("node").alias("x"), F.col("component").alias("y"))
-    labels = connected_components(known.unionByName(links))
-    return classes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    whole = found.select("node", "component")
+    ends = (links.join(whole.toDF("x", "a"), "x").join(whole.toDF("y", "b"), "y").select(F.col("a").alias("x"), F.col("b").alias("y")))
+    labels = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return found.join(labels, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -299,16 +294,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stage(rows.where("set_key is not null").groupBy("set_key")
                     .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.any_value("n_shingles").alias("n_shingles"),
                          F.any_value("keys").alias("keys"), F.any_value("bits").alias("bits")), "classes")
-    found = classes.withColumn("component", F.col("node"))
-    for trees, reach in PASSES:
-        named = found.where("node is not null")
-        candidates = stage(_candidates(named, trees, reach), "candidates")
-        pairs = candidates.where("tree is null").select("x", "y")
-        links = stage(_alike(pairs, _sets_of(docs, pairs.select(F.explode(F.array("x", "y")).alias("doc_id")))), "links")
-        found = _joined(classes, found, links)
-    crowds = stage(_in_crowds(docs, found.where("node is not null"), candidates), "links")
-    if not crowds.isEmpty():
-        found = _joined(classes, found, crowds)
+    named = classes.where("node is not null")
+    crowds = stage(_crowds(named), "crowds")
+    pairs = stage(_candidates(named, crowds), "candidates")
+    links = _alike(pairs, _sets_of(docs, pairs.select(F.explode(F.array("x", "y")).alias("doc_id"))))
+    found = (classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    links = stage(_in_crowds(docs, found.where("node is not null"), crowds), "links")
+    if not links.isEmpty():
+        found = _joined(found, links)
     groups = stage(found.select("set_key", "copies", F.col("component").alias("component_id")), "groups")
     linked = attach(rows.where("set_key is not null").select("doc_id", "n_shingles", "set_key"), groups, "set_key")
     alone = rows.where("set_key is null").withColumn("component_id", F.col("doc_id"))

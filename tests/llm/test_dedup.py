@@ -175,3 +175,17 @@ def test_texts_crowded_in_one_order_are_compared(spark):
                                     "node long, component long, n_shingles long, keys array<long>")
     links = near_dedup._in_crowds(spark.createDataFrame(docs), classes, marked)
     assert [tuple(r) for r in links.collect()] == [(1, 2)]
+
+
+def test_a_group_of_near_copies_gives_few_pairs(spark):
+    """Made-up copies of one text with a word changed in each: two pairs a class connect them all."""
+    rng, many = random.Random(4), 300
+    base = words(rng, 120)
+    texts = [" ".join([*base[:i % 120], f"own{i}", *base[i % 120 + 1:]]) for i in range(many)]
+    docs = pd.DataFrame({"doc_id": range(many), "text": texts})
+    found = next(near_dedup._summaries(iter([docs])))
+    classes = spark.createDataFrame([(r.doc_id, r.n_shingles, r.keys.tolist(), bytearray(r.bits)) for r in found.itertuples()],
+                                    "node long, n_shingles long, keys array<long>, bits binary")
+    pairs = near_dedup._candidates(classes, near_dedup._crowds(classes))
+    assert pairs.count() <= 2 * many
+    assert {r.component for r in connected_components(pairs).collect()} == {0}
