@@ -29,6 +29,7 @@ not looked at. An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b
 from itertools import chain
 
@@ -209,9 +210,21 @@ def _most_differing(sizes: np.ndarray) -> np.ndarray:
     return np.minimum(members, places / 2 * (1 - even) + 6 * deviation + 1)
 
 
-def _near_in_parts(part: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """Places of classes whose bitmaps allow a link, between two parts of a crowd or within one."""
-    first = int(np.searchsorted(part, part[0], "right"))
+def _joining(pairs: np.ndarray, apart: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The pairs that join two groups when the nearest come first; ``groups`` is changed to the joined ones."""
+    kept = []
+    for at in np.argsort(apart, kind="stable"):
+        group, other = groups[pairs[:, at]]
+        if group != other:
+            groups[groups == other] = group
+            kept.append(at)
+    return pairs[:, kept]
+
+
+def _near_in_parts(part: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits: np.ndarray, every: bool) -> Iterator[np.ndarray]:
+    """Places of classes whose bitmaps allow a link, between two parts of a crowd or within one:
+    every such pair of different groups, or only as many as join these groups."""
+    first, groups = int(np.searchsorted(part, part[0], "right")), groups.copy()
     for at in range(0, first, STRIP):
         end, start = min(at + STRIP, first), at if first == len(part) else first
         i, j = np.nonzero(groups[at:end, None] != groups[start:])
@@ -226,10 +239,11 @@ def _near_in_parts(part: np.ndarray, groups: np.ndarray, sizes: np.ndarray, bits
                 all_differ += np.bitwise_count(word[:, None] ^ word2)
             differ = all_differ[i, j]
         near = differ <= _most_differing(both)
-        yield np.stack([i[near] + at, j[near] + start])
+        pairs = np.stack([i[near] + at, j[near] + start])
+        yield pairs if every else _joining(pairs, differ[near] / both[near], groups)
 
 
-def _near_in_crowds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _near_in_crowds(batches: Iterator[pd.DataFrame], every: bool = False) -> Iterator[pd.DataFrame]:
     """:func:`_near_in_parts` for each two parts, whose rows follow each other."""
     kept = pd.DataFrame()
     for batch in chain(batches, [None]):  # None: no more rows follow
@@ -240,9 +254,10 @@ def _near_in_crowds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1).tolist(), *([len(rows)] if batch is None else [])]
         part, node, group, size = (rows[c].to_numpy() for c in ("part", "node", "component", "n_shingles"))
         bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
-        found = [places + i for i, j in zip(ends, ends[1:]) for places in _near_in_parts(part[i:j], group[i:j], size[i:j], bits[i:j])]
-        x, y = node[np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)]
-        yield pd.DataFrame({"x": np.minimum(x, y), "y": np.maximum(x, y)}).drop_duplicates()
+        found = [places + i for i, j in zip(ends, ends[1:]) for places in _near_in_parts(part[i:j], group[i:j], size[i:j], bits[i:j], every)]
+        places = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+        x, y = node[places]
+        yield pd.DataFrame({"tree": names[places[0], 0], "hash": names[places[0], 1], "x": np.minimum(x, y), "y": np.maximum(x, y)})
         kept = rows.iloc[ends[-1]:]
 
 
@@ -251,6 +266,25 @@ def _wide_bitmaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": batch["node"], "bits": [bitmap(r.view(np.uint64), WIDE_BITMAP).tobytes() for r in batch["runs"]]})
 
 
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes with their components after new links."""
+    whole = found.select("node", "component")
+    ends = (links.join(whole.toDF("x", "a"), "x").join(whole.toDF("y", "b"), "y").select(F.col("a").alias("x"), F.col("b").alias("y")))
+    labels = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return found.join(labels, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+
+
+def _compared(mixed: DataFrame, bitmaps: DataFrame, every: bool) -> DataFrame:
+    """Pairs (x, y) of classes in a crowd (tree, hash) that may be linked, by :func:`_near_in_crowds`."""
+    met = (mixed.join(bitmaps, "node")
+           .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+           .select("tree", "hash", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "node", "component", "n_shingles", "bits"))
+    names = ["tree", "hash", "a", "b"]
+    pairs = (met.repartition(*names).sortWithinPartitions(*names, "part")
+             .mapInPandas(partial(_near_in_crowds, every=every), "tree int, hash int, x long, y long"))
+    return stage(pairs, "crowd-pairs")
+
+
 def _in_crowds(docs: DataFrame, found: DataFrame, crowds: DataFrame) -> DataFrame:
     """Links between the components in a crowd; ``crowds`` names the classes (x) in those of each order (tree).
 
@@ -260,6 +294,12 @@ def _in_crowds(docs: DataFrame, found: DataFrame, crowds: DataFrame) -> DataFram
     time with the square of a crowd, but little memory: a large one is cut into parts, and each
     two parts are compared by themselves. Only pairs that may be linked leave the comparison, and
     these are confirmed on their full sets.
+
+    A component can be near to every class of a large group, and one link is enough to join
+    them. So at first only the pairs that join the components of a crowd are confirmed, fewer
+    than there are components to compare. If all of them are links, those left out join nothing more. A
+    crowd in which one isn't, and its classes are still apart, is compared again, with the
+    components joined so far, and now every pair that may be linked is confirmed.
     """
     hashes = F.expr("transform(sequence(0, size(keys) div 2 - 1), i -> int(shiftright(keys[2 * i], 32)))")
     facts = found.select("node", "component", "n_shingles", hashes.alias("hashes"))
@@ -270,20 +310,17 @@ def _in_crowds(docs: DataFrame, found: DataFrame, crowds: DataFrame) -> DataFram
              .where("least < most").select("node", "component", "n_shingles", "tree", "hash", F.ceil(F.sqrt(F.col("members") / PART)).alias("parts")))
     mixed = stage(mixed, "crowds")
     sets = _sets_of(docs, mixed.select(F.col("node").alias("doc_id")))
-    met = (mixed.join(sets.mapInPandas(_wide_bitmaps, "node long, bits binary"), "node")
-           .withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-           .select("tree", "hash", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "node", "component", "n_shingles", "bits"))
-    names = ["tree", "hash", "a", "b"]
-    pairs = met.repartition(*names).sortWithinPartitions(*names, "part").mapInPandas(_near_in_crowds, "x long, y long").distinct()
-    return _alike(stage(pairs, "crowd-pairs"), sets)
-
-
-def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
-    """The classes with their components after new links."""
-    whole = found.select("node", "component")
-    ends = (links.join(whole.toDF("x", "a"), "x").join(whole.toDF("y", "b"), "y").select(F.col("a").alias("x"), F.col("b").alias("y")))
-    labels = connected_components(ends).select(F.col("node").alias("component"), F.col("component").alias("joined"))
-    return found.join(labels, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+    bitmaps = sets.mapInPandas(_wide_bitmaps, "node long, bits binary")
+    pairs = _compared(mixed, bitmaps, every=False)
+    links = stage(_alike(pairs.select("x", "y").distinct(), sets), "links")
+    refused = pairs.join(links, ["x", "y"], "left_anti")
+    if refused.isEmpty():
+        return links
+    whole = stage(_joined(found, links).select("node", "component"), "joined")
+    apart = (refused.join(whole.toDF("x", "a"), "x").join(whole.toDF("y", "b"), "y")
+             .where("a <> b").select("tree", "hash").distinct())
+    again = stage(mixed.drop("component").join(apart, ["tree", "hash"], "left_semi").join(whole, "node"), "crowds")
+    return links.unionByName(_alike(_compared(again, bitmaps, every=True).select("x", "y").distinct(), sets))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -189,3 +189,48 @@ def test_a_group_of_near_copies_gives_few_pairs(spark):
     pairs = near_dedup._candidates(classes, near_dedup._crowds(classes))
     assert pairs.count() <= 2 * many
     assert {r.component for r in connected_components(pairs).collect()} == {0}
+
+
+def test_groups_in_a_crowd_are_joined_by_few_pairs():
+    """Made-up near copies of one text, each in a component of its own: fewer pairs than classes join them all."""
+    rng, many = random.Random(6), 300
+    base = words(rng, 120)
+    sets = [near_dedup.shingles(" ".join([*base[:i % 120], f"own{i}", *base[i % 120 + 1:]])) for i in range(many)]
+    rows = pd.DataFrame({"tree": 0, "hash": 7, "a": 0, "b": 0, "part": 0, "node": range(many), "component": range(many),
+                         "n_shingles": [len(s) for s in sets], "bits": [near_dedup.bitmap(s, near_dedup.WIDE_BITMAP).tobytes() for s in sets]})
+    pairs = pd.concat(near_dedup._near_in_crowds(iter([rows[:100], rows[100:]])))
+    assert len(pairs) == many - 1
+    reached = {0}
+    for _ in range(many):
+        reached |= {i for x, y in zip(pairs["x"], pairs["y"]) if x in reached or y in reached for i in (x, y)}
+    assert reached == set(range(many))
+
+
+def test_a_link_behind_a_refused_pair_is_found(spark):
+    """Made-up texts 1 and 2 are in one component. By its bitmap text 3 is nearer to 1, but only 2 is near enough."""
+    rng = random.Random(11)
+    template = words(rng, 100)
+
+    def own(n):
+        return [f"own{rng.randrange(10**9)}" for _ in range(n)]
+
+    def apart(a, b):
+        return int(np.bitwise_count(near_dedup.bitmap(a, near_dedup.WIDE_BITMAP) ^ near_dedup.bitmap(b, near_dedup.WIDE_BITMAP)).sum(dtype=int))
+
+    while True:
+        last = own(17)
+        texts = [" ".join([*template, *end]) for end in (own(17), [last[0], *own(16)], last)]
+        one, two, three = map(near_dedup.shingles, texts)
+        docs = pd.DataFrame({"doc_id": [1, 2, 3], "text": texts})
+        found = next(near_dedup._summaries(iter([docs]))).rename(columns={"doc_id": "node"}).assign(component=[1, 1, 3])
+        first = [keys[::2] >> 32 for keys in found["keys"]]
+        shared = np.flatnonzero((first[0] == first[1]) & (first[0] == first[2]))
+        if apart(one, three) < apart(two, three) and len(shared):
+            break
+    near = [len(np.intersect1d(s, three)) / len(np.union1d(s, three)) for s in (one, two)]
+    assert near[0] < 0.75 <= near[1]
+    marked = spark.createDataFrame([(i, None, int(shared[0])) for i in (1, 2, 3)], "x long, y long, tree int")
+    classes = spark.createDataFrame([(int(r.node), int(r.component), int(r.n_shingles), r.keys.tolist()) for r in found.itertuples()],
+                                    "node long, component long, n_shingles long, keys array<long>")
+    links = near_dedup._in_crowds(spark.createDataFrame(docs), classes, marked)
+    assert [tuple(r) for r in links.collect()] == [(2, 3)]
